@@ -80,3 +80,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast only when ``df`` is measured to hold at most ``max_rows`` rows.
+
+    Beyond the bound the plain DataFrame is returned and the join shuffles.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
