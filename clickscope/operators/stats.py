@@ -95,40 +95,51 @@ def chi_square_pairs(df: DataFrame, pairs: list[tuple[str, str]], yates: bool =
     ``max(0, |O - E| - 0.5)^2 * n * (1/R1 + 1/R2) * (1/C1 + 1/C2)``.
     """
     cells = _pair_cells(df, pairs)
-    rowm = cells.groupBy(*PAIR_KEYS, "value_a").agg(F.sum("O").alias("R"))
-    colm = cells.groupBy(*PAIR_KEYS, "value_b").agg(F.sum("O").alias("C"))
+    rowm = cells.groupBy(*PAIR_KEYS, "value_a").agg(F.sum("O").alias("row_total"))
+    colm = cells.groupBy(*PAIR_KEYS, "value_b").agg(F.sum("O").alias("col_total"))
     rstats = rowm.groupBy(*PAIR_KEYS).agg(
-        F.sum("R").alias("n"), F.count(F.lit(1)).alias("r"), F.sum(1.0 / F.col("R")).alias("inv_r")
+        F.sum("row_total").alias("n_total"),
+        F.count(F.lit(1)).alias("n_row_levels"),
+        F.sum(1.0 / F.col("row_total")).alias("inv_rows"),
     )
     cstats = colm.groupBy(*PAIR_KEYS).agg(
-        F.count(F.lit(1)).alias("k"), F.sum(1.0 / F.col("C")).alias("inv_c")
+        F.count(F.lit(1)).alias("n_col_levels"), F.sum(1.0 / F.col("col_total")).alias("inv_cols")
     )
     stats = rstats.join(cstats, PAIR_KEYS)
     full = (
         cells.join(rowm, PAIR_KEYS + ["value_a"])
         .join(colm, PAIR_KEYS + ["value_b"])
         .join(stats, PAIR_KEYS)
-        .withColumn("E", F.col("R") * F.col("C") / F.col("n"))
+        .withColumn("E", F.col("row_total") * F.col("col_total") / F.col("n_total"))
     )
-    per_pair = full.groupBy(*PAIR_KEYS, "n", "r", "k", "inv_r", "inv_c").agg(
+    per_pair = full.groupBy(
+        *PAIR_KEYS, "n_total", "n_row_levels", "n_col_levels", "inv_rows", "inv_cols"
+    ).agg(
         F.sum((F.col("O") - F.col("E")) ** 2 / F.col("E") - F.col("E")).alias("partial"),
         F.first(F.abs(F.col("O") - F.col("E"))).alias("dev"),
     )
-    pearson = F.col("partial") + F.col("n")
+    # Observed cells contribute (O - E)^2 / E; every empty cell contributes
+    # its E, and all E add up to n, so adding n to sum((O - E)^2 / E - E)
+    # over observed cells gives the full-grid statistic.
+    pearson = F.col("partial") + F.col("n_total")
     corrected = (
-        F.greatest(F.col("dev") - 0.5, F.lit(0.0)) ** 2 * F.col("n") * F.col("inv_r") * F.col("inv_c")
+        F.greatest(F.col("dev") - 0.5, F.lit(0.0)) ** 2
+        * F.col("n_total")
+        * F.col("inv_rows")
+        * F.col("inv_cols")
     )
-    one_df = (F.col("r") - 1) * (F.col("k") - 1) == 1
+    n_rows, n_cols = F.col("n_row_levels"), F.col("n_col_levels")
+    one_df = (n_rows - 1) * (n_cols - 1) == 1
     chi2 = (
-        F.when((F.col("r") <= 1) | (F.col("k") <= 1) | (F.col("n") == 0), F.lit(None))
+        F.when((n_rows <= 1) | (n_cols <= 1) | (F.col("n_total") == 0), F.lit(None))
         .when(one_df & F.lit(yates), corrected)
         .otherwise(pearson)
     )
     return per_pair.select(
         *PAIR_KEYS,
-        F.col("n").cast("bigint").alias("n"),
-        F.col("r").cast("bigint").alias("r"),
-        F.col("k").cast("bigint").alias("k"),
+        F.col("n_total").cast("bigint").alias("n"),
+        n_rows.cast("bigint").alias("r"),
+        n_cols.cast("bigint").alias("k"),
         chi2.cast("double").alias("chi2"),
     )
 
