@@ -72,16 +72,18 @@ def squared_distance(xs: Sequence[Column], center: Sequence[float | Column]) ->
 def argmin_index(values: Sequence[Column]) -> Column:
     """Index of the smallest value, ties to the smaller index.
 
-    Built from strict comparisons so the first minimum wins, as a chain of
-    ``when`` expressions; it stays inside generated code.
+    The minimum is taken once with ``least``; the index is the first
+    position equal to it.  The expression grows linearly with the number
+    of values, and repeated sub-expressions are computed once by code
+    generation.
     """
-    best_val = values[0]
-    best_idx = F.lit(0)
+    if len(values) == 1:
+        return F.lit(0)
+    smallest = F.least(*values)
+    idx = F.when(values[0] == smallest, F.lit(0))
     for i, v in enumerate(values[1:], start=1):
-        better = v < best_val
-        best_idx = F.when(better, F.lit(i)).otherwise(best_idx)
-        best_val = F.when(better, v).otherwise(best_val)
-    return best_idx
+        idx = idx.when(v == smallest, F.lit(i))
+    return idx
 
 
 def uniform_hash(seed: int, *cols: str | Column) -> Column:
