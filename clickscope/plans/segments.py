@@ -70,9 +70,9 @@ def kmeans_pp_seeds(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     )
 
 
-def fit_kmeans_pp(pts: DataFrame, k: int, seed: int, max_iter: int) -> KM.KMeansFit:
-    seeds = KM.kmeans_pp_seeds(pts, SCORES, k, seed)
-    return KM.lloyd(pts, SCORES, [[c for _, c in seeds]], max_iter)[0]
+def fit_kmeans_pp(pts: DataFrame, k: int, seed: int, max_iter: int, cols=SCORES) -> KM.KMeansFit:
+    seeds = KM.kmeans_pp_seeds(pts, cols, k, seed)
+    return KM.lloyd(pts, cols, [[c for _, c in seeds]], max_iter)[0]
 
 
 def kmeans_pp(spark: SparkSession, data_dir: str, k: int = 3, seed: int = DEFAULT_SEED, max_iter: int = 50) -> DataFrame:
@@ -161,6 +161,58 @@ def quantile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("column_name", *[F.bround(c, 2).alias(c) for c in ("p25", "p50", "p75")])
 
 
+def segment_users(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 3,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = 50,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The whole segmentation job from the raw click log.
+
+    Cleans the log, writes the user feature table, writes the principal
+    component scores, clusters the scores with k-means++ seeding and Lloyd
+    rounds, and writes the labels and the centroids.  Each written table is
+    read back before the next step, so later stages start from files rather
+    than from the whole lineage, and the iterative step scans a small,
+    persisted score table.
+    """
+    from clickscope.operators.features import user_features as build_features
+    from clickscope.plans.analysis import SCORE_NAMES, score_table
+
+    out_dir = out_dir or new_run_dir(spark, "segment_users")
+    feature_path = join_path(out_dir, "user_features")
+    build_features(inputs.clean_view_log(spark, data_dir)).write.mode("error").parquet(feature_path)
+    score_path = join_path(out_dir, "scores")
+    score_table(spark.read.parquet(feature_path)).write.mode("error").parquet(score_path)
+    scores = spark.read.parquet(score_path).persist()
+    fit = fit_kmeans_pp(scores, k, seed, max_iter, SCORE_NAMES)
+    cluster, _ = KM.nearest(SCORE_NAMES, fit.centroids)
+    label_path = join_path(out_dir, "labels")
+    scores.select("user_id", *SCORE_NAMES, cluster.alias("cluster")).write.mode("error").parquet(label_path)
+    spark.createDataFrame(
+        [(j, c) for j, c in enumerate(fit.centroids)], "cluster int, center array<double>"
+    ).coalesce(1).write.mode("error").parquet(join_path(out_dir, "centroids"))
+    scores.unpersist()
+    return spark.read.parquet(label_path)
+
+
+def profile_segments(spark: SparkSession, data_dir: str, q: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Per score column, cluster and quartile bin: the percentage of the cluster's accounts."""
+    from clickscope.plans.analysis import SCORE_NAMES
+
+    labels = segment_users(spark, data_dir, out_dir=out_dir).persist()
+    parts = []
+    for c in SCORE_NAMES:
+        bins = Q.quantile_bins(labels, c, q)
+        parts.append(Q.bin_profile(labels, bins, q).select(F.lit(c).alias("column_name"), "cluster", "bin", "pct"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Reference SQL (DuckDB) for the fixed labelling and its scores.  Silhouette
 # is stated exactly (all pairs); the job matches it while the points fit in
 # one sample.

@@ -11,11 +11,12 @@ from clickscope.sources.tables import (
     read_view_log,
     table_path,
 )
-from clickscope.sources.csv import read_csv_table, write_csv_table
+from clickscope.sources.csv import read_csv_inferred, read_csv_table, write_csv_table
 
 __all__ = [
     "EXAM_CASES_SCHEMA",
     "RAW_CLICK_SCHEMA",
+    "read_csv_inferred",
     "REC_TARGETS_SCHEMA",
     "SEGMENT_POINTS_SCHEMA",
     "read_csv_table",

@@ -60,3 +60,22 @@ def read_csv_table(
         return reader.option("inferSchema", "true").csv(path)
     df = reader.option("enforceSchema", "false").schema(schema).csv(path)
     return df.select([f.name for f in schema.fields])
+
+
+def read_csv_inferred(spark: SparkSession, path: str, text_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Read headered CSV inferring column types, keeping ``text_columns`` as strings.
+
+    Inference decides a column's type from its values, so an id column
+    whose values all happen to look numeric would come back as a number and
+    lose leading zeros.  The inferred schema is taken once; if it typed a
+    text column otherwise, the files are read again with that column
+    declared as a string.
+    """
+    inferred = read_csv_table(spark, path)
+    if all(isinstance(inferred.schema[c].dataType, T.StringType) for c in text_columns):
+        return inferred
+    fields = [
+        T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType, True)
+        for f in inferred.schema.fields
+    ]
+    return read_csv_table(spark, path, T.StructType(fields))
