@@ -213,6 +213,32 @@ def profile_segments(spark: SparkSession, data_dir: str, q: int = 4, out_dir: st
     return out
 
 
+def estimate_bandwidth(spark: SparkSession, data_dir: str, quantile: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
+    from clickscope.operators.density import estimate_bandwidth as estimate
+
+    n, bw = estimate(points(spark, data_dir), SCORES, quantile, seed=seed)
+    return spark.createDataFrame([(n, bw)], "n_points bigint, bandwidth double")
+
+
+def mean_shift(spark: SparkSession, data_dir: str, bandwidth: float | None = None, max_iter: int = 300) -> DataFrame:
+    """Mean-shift labels of the user points; the bandwidth is estimated when not given."""
+    from clickscope.operators.density import estimate_bandwidth as estimate
+    from clickscope.operators.density import mean_shift as shift
+
+    pts = points(spark, data_dir).persist()
+    if bandwidth is None:
+        bandwidth = estimate(pts, SCORES)[1]
+    _, labels = shift(pts, SCORES, bandwidth, max_iter)
+    return labels
+
+
+def ward_linkage(spark: SparkSession, data_dir: str, n_micro: int = 500) -> DataFrame:
+    from clickscope.operators.hierarchy import ward_linkage as ward
+
+    merges = ward(points(spark, data_dir), SCORES, n_micro)
+    return spark.createDataFrame(merges, "step int, left int, right int, height double, size bigint")
+
+
 # Reference SQL (DuckDB) for the fixed labelling and its scores.  Silhouette
 # is stated exactly (all pairs); the job matches it while the points fit in
 # one sample.
