@@ -234,7 +234,7 @@ def _recs_cte(nb: str) -> str:
 
 _FIRST_GENRES_CTE = """
 , firstg AS (
-  SELECT title, arg_min(array_to_string(genres, ', '), click_id) AS genres
+  SELECT title, arg_min({'g': array_to_string(genres, ', ')}, click_id).g AS genres
   FROM clean WHERE title IN (SELECT title FROM recs) GROUP BY title)
 """
 

@@ -17,10 +17,15 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    # Nulls are written as the conventional \N marker, so they stay apart
+    # from empty strings (which the reader cannot tell from an empty field).
+    "nullValue": "\\N",
     "multiLine": "true",
 }
+# An empty string is written as a quoted empty field; the reader turns it
+# back into an empty string.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "error") -> None:
@@ -37,7 +42,7 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "error") -> None:
         else:
             cols.append(F.col(field.name))
     writer = df.select(cols).write.mode(mode)
-    for key, value in _CSV_OPTIONS.items():
+    for key, value in _WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.option("quoteAll", "false").csv(path)
 
@@ -54,7 +59,7 @@ def read_csv_table(
     is meant for small saved tables whose producer is unknown.
     """
     reader = spark.read
-    for key, value in _CSV_OPTIONS.items():
+    for key, value in _READ_OPTIONS.items():
         reader = reader.option(key, value)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
