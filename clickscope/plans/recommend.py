@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +28,20 @@ class GenreSketch:
     buckets: DataFrame
 
 
+def _genre_sets(clicks: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The per-account genre sets, kept for the job: several steps measure and join them.
+
+    One row per account with a set bounded by the vocabulary, far smaller
+    than the clicks it summarises; it spills to disk when memory is short.
+    """
+    return M.user_genre_matrix(clicks, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def build_genre_sketch(spark: SparkSession, data_dir: str, n_bands: int = 6, compat: bool = False) -> GenreSketch:
     clicks = inputs.clean_view_log(spark, data_dir)
-    vocab = M.genre_vocabulary(clicks)
+    vocab = M.genre_vocabulary(clicks).persist()
     vocab_size = vocab.count()
-    matrix = M.user_genre_matrix(clicks, vocab)
+    matrix = _genre_sets(clicks, vocab)
     sigs = M.minhash_signatures(matrix, vocab_size, compat=compat)
     buckets = M.lsh_buckets(sigs, n_bands)
     return GenreSketch(clicks, vocab, vocab_size, matrix, sigs, buckets)
@@ -79,7 +89,7 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_genre_neighbors(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     clicks = inputs.clean_view_log(spark, data_dir)
-    matrix = M.user_genre_matrix(clicks, M.genre_vocabulary(clicks))
+    matrix = _genre_sets(clicks, M.genre_vocabulary(clicks))
     return M.nearest_genre_neighbors(matrix, inputs.target_users(spark, data_dir), k)
 
 
@@ -110,7 +120,7 @@ def recommend_titles(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 
 def recommend_titles_exact(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     clicks = inputs.clean_view_log(spark, data_dir)
-    matrix = M.user_genre_matrix(clicks, M.genre_vocabulary(clicks))
+    matrix = _genre_sets(clicks, M.genre_vocabulary(clicks))
     nb = M.nearest_genre_neighbors(matrix, inputs.target_users(spark, data_dir))
     return R.recommend_titles(nb, R.top_titles_per_user(clicks), n)
 
