@@ -6,6 +6,7 @@ Each job builds the per-account feature table from the click log in-plan
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,7 +61,12 @@ EIGEN_SCHEMA = "component int, eigenvalue double, pct_variance double, cum_pct_v
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features_of(spark, data_dir, "all")
+    """The feature table, kept for the job: analyses scan it several times.
+
+    It has one row per account, far smaller than the click log it is built
+    from, and spills to disk when memory is short.
+    """
+    return features_of(spark, data_dir, "all").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
