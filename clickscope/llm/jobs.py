@@ -61,7 +61,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_doc_hash() % 5 == 0).alias("held_out"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("NOT held_out").join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity.fit(docs.where("NOT held_out"), labels)
     scored = docs.select("doc_id", "held_out", toxicity.toxicity_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

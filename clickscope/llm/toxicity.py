@@ -122,12 +122,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
-def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel | None:
-    """Learn from ``labelled`` (text, toxic 0 or 1; null labels are left out); None if a class is missing."""
-    rows = labelled.where("toxic IN (0, 1)").select(text_or_empty("text").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, max_labelled / max(1, rows.count()))
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**30)))
-    drawn = settle(drawn.where(F.col("draw") < math.ceil(share * 2**30)), "labelled")
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel | None:
+    """Learn from the ``docs`` (doc_id, text) that have a label in ``labels`` (doc_id, toxic 0 or 1).
+
+    Null labels are left out.  Returns None if a class is missing.  The labels are
+    drawn before the join: so few can be sent to every task, and no text moves.
+    """
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, max_labelled / max(1, known.count()))
+    drawn = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(2**30))).where(F.col("draw") < math.ceil(share * 2**30))
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
+    drawn = settle(texts.join(F.broadcast(drawn), "doc_id"), "labelled")
     seen, unseen = drawn.where(f"draw % {FIT_FOLDS} <> 0"), drawn.where(f"draw % {FIT_FOLDS} = 0")
     learned = _word_ratios(settle(_count_words(seen.select("text", "toxic")), "words"))
     if learned is None:
