@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     keeps long chains of rising ids from taking one round a link.
     """
     a, b = edges.columns
+    edges = settle(edges, "links")
     nodes = edges.select(F.explode(F.array(a, b)).alias("node")).distinct()
     ranked = edges.where(f"{a} <> {b}").select(F.xxhash64(a).alias("a"), F.xxhash64(b).alias("b"))
     left = settle(ranked.distinct(), "edges")

@@ -72,7 +72,7 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     stay = exact_groups(docs, id_col, text_col).where("kept").groupBy(F.col("doc_id").alias("_stay")).agg(
         F.count("*").alias("_rows")
     )
-    kept = docs.join(stay, docs[id_col].eqNullSafe(F.col("_stay")))
+    kept = docs.join(stay.hint("merge"), docs[id_col].eqNullSafe(F.col("_stay")))
     once = kept.where("_rows = 1").drop("_stay", "_rows")
     again = kept.where("_rows > 1").drop("_stay", "_rows")
     return once.unionByName(again.dropDuplicates([id_col, text_col]))

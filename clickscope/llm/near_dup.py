@@ -181,7 +181,8 @@ def verify(docs: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
         yield _links(result(rows))
 
     partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    units = docs.join(placed, "doc_id").withColumn("partner", partner).select(
+    # The ids grow with the corpus, so they are never broadcast.
+    units = docs.join(placed.hint("merge"), "doc_id").withColumn("partner", partner).select(
         "cluster",
         (F.least("block", "partner") * F.lit(2**31) + F.greatest("block", "partner")).alias("pair"),
         "doc_id", "copies", "block", "text",
@@ -238,4 +239,4 @@ def similar_documents(
 def keep_one(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` without those that go because a similar document stays."""
     gone = similar_documents(docs, threshold).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == F.col("_gone"), "left_anti")
