@@ -14,8 +14,7 @@ from clickscope.llm.common import read_table, settle
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, doesn't reject."""
-    labelled = docs.join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit(labelled.select("text", "toxic"))
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity.toxicity_score(docs, model) < 0.5)
 
 
