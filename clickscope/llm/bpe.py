@@ -14,6 +14,7 @@ import functools
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from clickscope.llm.common import text_or_empty
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPACE = b" \t\n\x0b\x0c\r"
-MAX_CACHED = 300_000
+MAX_CACHED = 1_000_000
 MAX_CACHED_BYTES = 64
 
 
@@ -81,7 +82,7 @@ class FragmentEncoder:
     def _learn(self, fragments: set[bytes]) -> dict[bytes, bytes]:
         new = list(fragments)
         found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-        return {f: np.array(e.ids, "<u4").tobytes() for f, e in zip(new, found, strict=True)}
+        return {f: array("I", e.ids).tobytes() for f, e in zip(new, found, strict=True)}
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text as unsigned 32-bit integers."""
