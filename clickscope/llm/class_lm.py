@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import settle, text_or_empty
+from clickscope.llm.common import most_frequent, settle, text_or_empty
 
 END = b"\n"
 CORE = 1000
@@ -36,7 +36,8 @@ HEAD = 100_000
 ENDINGS = 1024
 CLASSES = 48
 SWEEPS = 6
-MAX_COUNTED = 400_000
+MAX_COUNTED = 250_000
+STEP = 2**18
 BLOCK_UNITS = 2048
 
 
@@ -115,7 +116,8 @@ def _sum_grids(texts: DataFrame, shape: tuple[int, int], add) -> DataFrame:
                 before = np.empty_like(units)
                 before[1:] = units[:-1]
                 before[ends[:-1] - ends[0]] = 0  # each text starts after an end token, which is unit 0
-                add(grid, before, units)
+                for at in range(0, len(units), STEP):
+                    add(grid, before[at : at + STEP], units[at : at + STEP])
         starts = range(0, shape[0], BLOCK_UNITS)
         packed = [zlib.compress(grid[at : at + BLOCK_UNITS].tobytes(), 1) for at in starts]
         yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array(packed, pa.binary())], ["block", "grid"])
@@ -239,15 +241,16 @@ def score(docs: DataFrame) -> DataFrame:
     )
     counts = settle(count_tokens(texts.where("NOT held_out")), "counts")
     total, kinds = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("token") != END).orderBy(F.desc("uses"), "token").limit(HEAD - 1).collect()
+    words = counts.where(F.col("token") != END)
+    top = most_frequent(words, HEAD - 1)
+    frequent = sorted(top.collect(), key=lambda r: (-r.uses, r.token))
     ends = counts.where(F.col("token") == END).first()
     head = {END: 0} | {bytes(r.token): i for i, r in enumerate(frequent, 1)}
     uses = np.zeros(HEAD + ENDINGS)
     uses[: len(head)] = [ends.uses if ends else 0, *(r.uses for r in frequent)]
 
     # Tokens outside the head, by ending: their count and the number of distinct ones.
-    least = (frequent[-1].uses, bytes(frequent[-1].token)) if len(frequent) == HEAD - 1 else (0, b"")
-    tail = counts.where((F.col("uses") < least[0]) | (F.col("uses") == least[0]) & (F.col("token") > F.lit(least[1]))).where(F.col("token") != END)
+    tail = words.where(F.col("uses") < (frequent[-1].uses if frequent else 2**62))
     last = F.expr("substring(token, greatest(length(token) - 2, 1), 3)")
     groups = tail.groupBy((F.crc32(last) % ENDINGS).cast("int").alias("ending")).agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).collect()
     room = np.ones(ENDINGS)  # of each ending: uses + kinds + 1, the denominator of add-one counts

@@ -28,6 +28,21 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, size: int, uses: str = "uses") -> DataFrame:
+    """The rows of ``counts`` with the highest ``uses``, at most ``size`` of them.
+
+    Rows are never sorted or sent to one task: a histogram on a logarithmic scale,
+    of a few thousand steps at most, tells from which step on they fit.
+    """
+    step = F.floor(F.log2(uses) * 64)
+    room, least = size, None
+    for at, rows in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        if rows > room:
+            break
+        room, least = room - rows, at
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 

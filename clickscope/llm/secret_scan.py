@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.class_lm import count_tokens
-from clickscope.llm.common import settle, text_or_empty
+from clickscope.llm.common import most_frequent, settle, text_or_empty
 
 MIN_LENGTH = 12
 CONTEXT = 48
@@ -66,8 +66,8 @@ def dictionary(docs: DataFrame) -> dict[str, int]:
     counts = count_tokens(docs.select(text_or_empty("text").cast("binary").alias("text")))
     words = counts.select(F.regexp_replace(F.decode("token", "UTF-8"), r"[\p{P}\p{S}]+$", "").alias("word"), "uses")
     words = words.where(rf"length(word) BETWEEN {WORD_LENGTHS[0]} AND {WORD_LENGTHS[-1]} AND word RLIKE '^\\p{{L}}+$'")
-    words = words.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(DICTIONARY)
-    return {r.word: r.uses for r in words.collect()}
+    words = words.groupBy("word").agg(F.sum("uses").alias("uses"))
+    return {r.word: r.uses for r in most_frequent(settle(words, "dictionary"), DICTIONARY).collect()}
 
 
 def transition_costs(words: dict[str, int]) -> np.ndarray:
