@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,10 @@ from clickscope.llm.common import text_or_empty
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPACE = b" \t\n\x0b\x0c\r"
+# Fragments whose ids a worker keeps; about 200 bytes each.  Expressions keep fewer, as a stage
+# with several of them runs several workers side by side.
 MAX_CACHED = 1_000_000
+MAX_CACHED_COLUMN = 250_000
 MAX_CACHED_BYTES = 64
 
 
@@ -66,18 +69,18 @@ def fragment_pattern(tokens: list[bytes]) -> re.Pattern[bytes]:
 
 
 class FragmentEncoder:
-    """Encodes and decodes whole texts; one per worker process."""
+    """Encodes whole texts; one per worker process."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_cached: int = MAX_CACHED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tokens = token_bytes(path)
-        self.fragments = fragment_pattern(self.tokens).findall
+        self.fragments = fragment_pattern(token_bytes(path)).findall
         self.known: dict[bytes, bytes] = {}
+        self.max_cached = max_cached
 
     def _learn(self, fragments: set[bytes]) -> dict[bytes, bytes]:
         new = list(fragments)
@@ -89,7 +92,7 @@ class FragmentEncoder:
         parts = self.fragments(text)
         known = self.known
         if new := set(parts).difference(known):
-            if len(known) + len(new) > MAX_CACHED:
+            if len(known) + len(new) > self.max_cached:
                 known.clear()
                 new = set(parts)
             learned = self._learn(new)
@@ -97,13 +100,16 @@ class FragmentEncoder:
             return np.frombuffer(b"".join([known.get(f) or learned[f] for f in parts]), "<u4")
         return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", errors="replace")
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str, max_cached: int = MAX_CACHED) -> FragmentEncoder:
+    return FragmentEncoder(path, max_cached)
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str) -> FragmentEncoder:
-    return FragmentEncoder(path)
+def decoder(path: str) -> Callable[[np.ndarray], str]:
+    token = token_bytes(path).__getitem__
+    return lambda ids: b"".join(map(token, ids.tolist())).decode("utf-8", errors="replace")
 
 
 def token_ids(text: str | Column, path: str) -> Column:
@@ -111,7 +117,7 @@ def token_ids(text: str | Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(path)
+        own = encoder(path, MAX_CACHED_COLUMN)
         for batch in batches:
             ids = [own.encode(t) for t in batch.cast(pa.binary()).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype="int32")
@@ -126,9 +132,11 @@ def decoded_text(ids: str | Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(path)
+        own = decoder(path)
         for batch in batches:
-            yield pa.array([None if x is None else own.decode(x) for x in batch.to_pylist()], pa.string())
+            values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+            texts = [own(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
