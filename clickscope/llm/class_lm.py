@@ -185,12 +185,16 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
 
 
 def _gain(joint: np.ndarray, right: np.ndarray, left: np.ndarray, loop: float = 0.0) -> np.ndarray:
-    """For each class, what the likelihood gains if a unit with these neighbour counts joins it."""
+    """For each class, what the likelihood gains if a unit with these neighbour counts joins it.
+
+    Right up to a constant: the unit's neighbours count towards their own classes'
+    totals whichever class it joins.
+    """
     rows = (_xlogx(joint + right) - _xlogx(joint)).sum(axis=1)
     columns = (_xlogx(joint + left[:, None]) - _xlogx(joint)).sum(axis=0)
     own = joint.diagonal()
     both = _xlogx(own + right + left + loop) - _xlogx(own + right) - _xlogx(own + left) + _xlogx(own)
-    after, before = joint.sum(axis=1), joint.sum(axis=0)
+    after, before = joint.sum(axis=1) + left, joint.sum(axis=0) + right
     totals = _xlogx(after + right.sum() + loop) - _xlogx(after) + _xlogx(before + left.sum() + loop) - _xlogx(before)
     return rows + columns + both - totals
 
