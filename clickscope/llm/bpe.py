@@ -115,14 +115,16 @@ def decoder(path: str) -> Callable[[np.ndarray], str]:
 def token_ids(text: str | Column, path: str) -> Column:
     """The token ids of each text, array<int>; null counts as empty and gives no ids."""
 
+    def encoded(texts: pa.Array) -> pa.Array:
+        own = encoder(path, MAX_CACHED_COLUMN)
+        ids = [own.encode(t.as_py()) for t in texts.cast(pa.binary())]
+        ends = np.cumsum([0, *map(len, ids)], dtype="int32")
+        values = np.concatenate([np.empty(0, "<u4"), *ids]).view("int32")
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(path, MAX_CACHED_COLUMN)
-        for batch in batches:
-            ids = [own.encode(t) for t in batch.cast(pa.binary()).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype="int32")
-            values = np.concatenate([np.empty(0, "<u4"), *ids]).view("int32")
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        yield from map(encoded, batches)
 
     return encode(text_or_empty(text))
 
@@ -130,13 +132,14 @@ def token_ids(text: str | Column, path: str) -> Column:
 def decoded_text(ids: str | Column, path: str) -> Column:
     """The text of each array of token ids, special tokens included; null gives null."""
 
+    def decoded(lists: pa.Array) -> pa.Array:
+        own, values, ends = decoder(path), lists.values.to_numpy(), lists.offsets.to_numpy()
+        texts = (own(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True))
+        return pa.array((t if held else None for t, held in zip(texts, lists.is_valid().to_pylist(), strict=True)), pa.string())
+
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = decoder(path)
-        for batch in batches:
-            values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
-            texts = [own(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
+        yield from map(decoded, batches)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
