@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text layouts accepted by the cleaner: exactly these, zero-padded.
-TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 # Genre lists are stored as names joined by comma and space.
 GENRE_SEPARATOR = ", "
 

@@ -64,19 +64,16 @@ def quarantined_clicks(raw: DataFrame) -> DataFrame:
     """Rows whose non-null time or release-date text does not parse.
 
     The raw text is kept so the export can be fixed at the source.  The
-    documented ``NOT AVAILABLE`` release-date marker is a known missing value,
-    not a defect, and is not quarantined.
+    ``NOT AVAILABLE`` release-date marker, a known missing value rather than a
+    defect, has a reason of its own, ``release_date_missing``.
     """
     bad_time = F.col("datetime").isNotNull() & strict_timestamp_ntz("datetime").isNull()
-    bad_date = (
-        F.col("release_date").isNotNull()
-        & (F.col("release_date") != F.lit(MISSING_DATE_MARKER))
-        & strict_date("release_date").isNull()
-    )
+    bad_date = F.col("release_date").isNotNull() & strict_date("release_date").isNull()
+    missing = F.col("release_date") == F.lit(MISSING_DATE_MARKER)
     reason = F.concat_ws(
         ",",
         F.when(bad_time, F.lit("datetime")),
-        F.when(bad_date, F.lit("release_date")),
+        F.when(missing, F.lit("release_date_missing")).when(bad_date, F.lit("release_date")),
     )
     return (
         distinct_clicks(raw)

@@ -40,7 +40,9 @@ def _cols(cols: Sequence[str]) -> list[Column]:
 
 
 def nearest(cols: Sequence[str], centroids: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(index of the nearest centroid, squared distance to it); ties to the smaller index."""
+    """(index of the nearest centroid, squared distance to it); ties to the smaller index, null without centroids."""
+    if not len(centroids):
+        return F.lit(None).cast("int"), F.lit(None).cast("double")
     xs = _cols(cols)
     dists = [squared_distance(xs, [float(v) for v in c]) for c in centroids]
     best = dists[0] if len(dists) == 1 else F.least(*dists)

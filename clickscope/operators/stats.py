@@ -135,11 +135,11 @@ def chi_square_pairs(df: DataFrame, pairs: list[tuple[str, str]], yates: bool =
         .when(one_df & F.lit(yates), corrected)
         .otherwise(pearson)
     )
-    return per_pair.select(
+    # A pair without any complete row still gets its row, with n = 0.
+    listed = df.sparkSession.createDataFrame(pairs, ", ".join(f"{c} string" for c in PAIR_KEYS))
+    return F.broadcast(listed).join(per_pair, PAIR_KEYS, "left").select(
         *PAIR_KEYS,
-        F.col("n_total").cast("bigint").alias("n"),
-        n_rows.cast("bigint").alias("r"),
-        n_cols.cast("bigint").alias("k"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in ((F.col("n_total"), "n"), (n_rows, "r"), (n_cols, "k"))],
         chi2.cast("double").alias("chi2"),
     )
 

@@ -6,7 +6,6 @@ Each job builds the per-account feature table from the click log in-plan
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +14,7 @@ from clickscope.operators import encode as E
 from clickscope.operators import reduce as R
 from clickscope.operators import stats as S
 from clickscope.plans.features import USER_FEATURES_SQL, features_of
-from clickscope.runtime import join_path, new_run_dir
+from clickscope.runtime import join_path, new_run_dir, written
 from clickscope.sources import read_csv_table, write_csv_table
 
 # The nine numeric and six categorical behaviour features examined for redundancy.
@@ -64,9 +63,9 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, kept for the job: analyses scan it several times.
 
     It has one row per account, far smaller than the click log it is built
-    from, and spills to disk when memory is short.
+    from.
     """
-    return features_of(spark, data_dir, "all").persist(StorageLevel.MEMORY_AND_DISK)
+    return written(features_of(spark, data_dir, "all"), "features")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

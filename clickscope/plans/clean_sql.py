@@ -9,7 +9,7 @@ CLEAN_CLICKS_CTE = r"""
 clean AS (
   SELECT
     click_id,
-    CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d')
          THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END AS datetime,
     duration,
     title,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from clickscope.operators import similarity as M
 from clickscope.operators.clean import explode_genres as explode_click_genres
 from clickscope.plans import inputs
 from clickscope.plans.clean_sql import CLEAN_CLICKS_CTE
-from clickscope.runtime import join_path, new_run_dir
+from clickscope.runtime import join_path, new_run_dir, written
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,14 @@ def _genre_sets(clicks: DataFrame, vocab: DataFrame) -> DataFrame:
     """The per-account genre sets, kept for the job: several steps measure and join them.
 
     One row per account with a set bounded by the vocabulary, far smaller
-    than the clicks it summarises; it spills to disk when memory is short.
+    than the clicks it summarises.
     """
-    return M.user_genre_matrix(clicks, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    return written(M.user_genre_matrix(clicks, vocab), "genre_sets")
 
 
 def build_genre_sketch(spark: SparkSession, data_dir: str, n_bands: int = 6, compat: bool = False) -> GenreSketch:
     clicks = inputs.clean_view_log(spark, data_dir)
-    vocab = M.genre_vocabulary(clicks).persist()
+    vocab = written(M.genre_vocabulary(clicks), "genre_vocabulary")
     vocab_size = vocab.count()
     matrix = _genre_sets(clicks, vocab)
     sigs = M.minhash_signatures(matrix, vocab_size, compat=compat)

@@ -14,7 +14,7 @@ from clickscope.operators import evaluate as EV
 from clickscope.operators import kmeans as KM
 from clickscope.operators import quantiles as Q
 from clickscope.plans import inputs
-from clickscope.runtime import join_path, new_run_dir
+from clickscope.runtime import join_path, new_run_dir, written
 
 SCORES = inputs.SCORE_COLUMNS
 # Starting centroids of the fixed labelling used by the cluster scores.
@@ -49,13 +49,13 @@ def _final_labels(pts: DataFrame, fit: KM.KMeansFit) -> DataFrame:
 def kmeans_from_centroids(
     spark: SparkSession, data_dir: str, centroids=DEFAULT_CENTROIDS, max_iter: int = 50
 ) -> DataFrame:
-    pts = points(spark, data_dir).persist()
+    pts = written(points(spark, data_dir), "points")
     fit = KM.lloyd(pts, SCORES, [centroids], max_iter)[0]
     return _final_labels(pts, fit).withColumn("rounds", F.lit(fit.rounds).cast("int"))
 
 
 def kmeans(spark: SparkSession, data_dir: str, k: int = 3, seed: int = DEFAULT_SEED, max_iter: int = 50) -> DataFrame:
-    pts = points(spark, data_dir).persist()
+    pts = written(points(spark, data_dir), "points")
     init = KM.random_initial_centroids(pts, SCORES, k, seed)
     fit = KM.lloyd(pts, SCORES, [init], max_iter)[0]
     return _final_labels(pts, fit)
@@ -76,7 +76,7 @@ def fit_kmeans_pp(pts: DataFrame, k: int, seed: int, max_iter: int, cols=SCORES)
 
 
 def kmeans_pp(spark: SparkSession, data_dir: str, k: int = 3, seed: int = DEFAULT_SEED, max_iter: int = 50) -> DataFrame:
-    pts = points(spark, data_dir).persist()
+    pts = written(points(spark, data_dir), "points")
     return _final_labels(pts, fit_kmeans_pp(pts, k, seed, max_iter))
 
 
@@ -87,7 +87,7 @@ def choose_k(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_i
     ``k`` are the first seeds drawn for the largest; one seeding serves
     every ``k``, and all models run their Lloyd rounds in the same scans.
     """
-    pts = points(spark, data_dir).persist()
+    pts = written(points(spark, data_dir), "points")
     ks = list(CHOOSE_K_RANGE)
     seeds = [c for _, c in KM.kmeans_pp_seeds(pts, SCORES, max(ks), seed)]
     fits = KM.lloyd(pts, SCORES, [seeds[:k] for k in ks], max_iter)
@@ -120,7 +120,7 @@ def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_clusterings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Scores of the labellings by the first two and by all three default centroids."""
-    pts = points(spark, data_dir).persist()
+    pts = written(points(spark, data_dir), "points")
     rows = []
     for name, centroids in (("k2", DEFAULT_CENTROIDS[:2]), ("k3", DEFAULT_CENTROIDS)):
         lab = _labelled(pts, centroids)
@@ -202,7 +202,7 @@ def profile_segments(spark: SparkSession, data_dir: str, q: int = 4, out_dir: st
     """Per score column, cluster and quartile bin: the percentage of the cluster's accounts."""
     from clickscope.plans.analysis import SCORE_NAMES
 
-    labels = segment_users(spark, data_dir, out_dir=out_dir).persist()
+    labels = segment_users(spark, data_dir, out_dir=out_dir)
     parts = []
     for c in SCORE_NAMES:
         bins = Q.quantile_bins(labels, c, q)
@@ -225,7 +225,7 @@ def mean_shift(spark: SparkSession, data_dir: str, bandwidth: float | None = Non
     from clickscope.operators.density import estimate_bandwidth as estimate
     from clickscope.operators.density import mean_shift as shift
 
-    pts = points(spark, data_dir).persist()
+    pts = written(points(spark, data_dir), "points")
     if bandwidth is None:
         bandwidth = estimate(pts, SCORES)[1]
     _, labels = shift(pts, SCORES, bandwidth, max_iter)

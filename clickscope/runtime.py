@@ -66,6 +66,17 @@ def join_path(base: str, name: str) -> str:
     return _join(base, name)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of this run and read back.
+
+    For tables that a job scans several times.  A cache would outlive the job and
+    serve old rows after the input files change.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
@@ -76,12 +87,6 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only when ``df`` is measured to hold at most ``max_rows`` rows.
 

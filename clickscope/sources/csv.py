@@ -24,7 +24,13 @@ _CSV_OPTIONS = {
 }
 # An empty string is written as a quoted empty field; the reader turns it
 # back into an empty string.
-_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+_WRITE_OPTIONS = {
+    **_CSV_OPTIONS,
+    "emptyValue": '""',
+    # The writer trims text by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
 
 

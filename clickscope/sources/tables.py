@@ -8,7 +8,10 @@ job does not use and push its filters into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.runtime import join_path
@@ -67,17 +70,14 @@ def _read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # Header names are matched to the declared schema by name, so a file
-        # whose columns come in another order still reads correctly.
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("enforceSchema", False)
-            .schema(schema)
-            .csv(path)
-        )
-        return raw.select([f.name for f in schema.fields])
+        # Columns are found by their header, in any order.  The original export
+        # leaves the id column's header empty, which Spark calls _c and its position.
+        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        unnamed = [c for c in raw.columns if re.fullmatch(r"_c\d+", c)]
+        first = schema.fields[0].name
+        if first not in raw.columns and len(unnamed) == 1:
+            raw = raw.withColumnRenamed(unnamed[0], first)
+        return raw.select([F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     raise ValueError(f"unsupported format {fmt!r}")
 
 
