@@ -3,10 +3,10 @@
 A labelling is a table ``(key, cluster, x_1, ..., x_d)``.  Per-cluster
 moments come from one grouped aggregate (``k`` rows); scores that need each
 point's distance to its own cluster mean take a second pass in which the
-``k`` means are literals of the plan.  Silhouette needs all pairwise
-distances, so it is computed on a seeded sample of bounded size: the sample
-is broadcast to the tasks, each task scores its share of sample points with
-numpy in blocks, and only the mean comes back.
+``k`` means are literals of the plan.  Silhouette needs the distances from
+a point to all others, so it is averaged over a seeded sample of points: the
+sample goes to the tasks, and each task adds up the distances from every
+sampled point to its own rows, by cluster.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from clickscope.functions import squared_distance
 from clickscope.operators.clean import sample_rows
 
 SILHOUETTE_SAMPLE = 10_000
-# Rows of sample points scored together against the whole sample.
-_SILHOUETTE_BLOCK = 64
+# Rows whose distances to the whole sample are computed together.
+_SILHOUETTE_BLOCK = 32
 
 
 def cluster_moments(labelled: DataFrame, cols: Sequence[str]) -> dict[int, tuple[int, list[float]]]:
@@ -93,33 +93,21 @@ def davies_bouldin(labelled: DataFrame, cols: Sequence[str]) -> float | None:
     return sum(worst) / len(worst) if worst else None
 
 
-def _silhouette_scorer(sample: np.ndarray, labels: np.ndarray):
-    """Per-task scorer: silhouette of each incoming sample point against the whole sample."""
-    clusters = np.unique(labels)
-    sizes = np.array([(labels == c).sum() for c in clusters], dtype=float)
-    onehot = (labels[:, None] == clusters[None, :]).astype(float)
+def _distance_sums(sample: np.ndarray, clusters: np.ndarray):
+    """Task-side step: per cluster, the summed distances of its rows to each sampled point."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(clusters), len(sample)))
         for pdf in batches:
-            out = []
-            idx = pdf["__i"].to_numpy()
-            for start in range(0, len(idx), _SILHOUETTE_BLOCK):
-                rows = idx[start : start + _SILHOUETTE_BLOCK]
-                diff = sample[rows][:, None, :] - sample[None, :, :]
-                dist = np.sqrt((diff**2).sum(axis=2))
-                sums = dist @ onehot
-                own = np.searchsorted(clusters, labels[rows])
-                own_size = sizes[own]
-                a = np.where(own_size > 1, sums[np.arange(len(rows)), own] / np.maximum(own_size - 1, 1), 0.0)
-                means = sums / sizes[None, :]
-                means[np.arange(len(rows)), own] = np.inf
-                b = means.min(axis=1) if len(clusters) > 1 else np.zeros(len(rows))
-                denom = np.maximum(a, b)
-                s = np.where((own_size > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1), 0.0)
-                out.append(s)
-            yield pd.DataFrame({"s": np.concatenate(out) if out else np.zeros(0)})
-
-    return score
+            own = np.searchsorted(clusters, pdf["cluster"].to_numpy())
+            x = pdf.drop(columns="cluster").to_numpy(dtype=float)
+            for start in range(0, len(x), _SILHOUETTE_BLOCK):
+                part = slice(start, start + _SILHOUETTE_BLOCK)
+                dist = np.sqrt(sum((x[part, i, None] - sample[None, :, i]) ** 2 for i in range(x.shape[1])))
+                sums += (own[part] == np.arange(len(clusters))[:, None]).astype(float) @ dist
+        yield pd.DataFrame({"cluster": np.arange(len(clusters)), "sums": list(sums)})
+
+    return step
 
 
 def silhouette(
@@ -129,25 +117,33 @@ def silhouette(
     sample_size: int = SILHOUETTE_SAMPLE,
     seed: int = 42,
 ) -> float | None:
-    """Mean silhouette with Euclidean distance, exact up to ``sample_size`` points.
+    """Mean silhouette with Euclidean distance; null with fewer than two clusters.
 
-    Larger inputs are scored on a seeded sample of ``sample_size`` points
-    (distances within the sample only).  The sample is bounded, so it is
-    the only data collected and broadcast.
+    The mean is taken over a seeded sample of ``sample_size`` points (all, if there
+    are no more), each compared with every point of the table.
     """
-    sample_df = sample_rows(labelled.select(key, "cluster", *cols), sample_size, key, seed)
-    rows = sample_df.orderBy(key).collect()
-    if not rows:
-        return None
-    coords = np.array([[float(r[c]) for c in cols] for r in rows], dtype=float)
-    labels = np.array([int(r["cluster"]) for r in rows])
-    if len(np.unique(labels)) < 2:
+    moments = cluster_moments(labelled, cols)
+    if len(moments) < 2:
         return None
-    spark = labelled.sparkSession
-    parallelism = max(1, min(len(rows) // _SILHOUETTE_BLOCK + 1, spark.sparkContext.defaultParallelism * 2))
-    index = spark.range(len(rows), numPartitions=parallelism).select(F.col("id").alias("__i"))
-    scores = index.mapInPandas(_silhouette_scorer(coords, labels), "s double")
-    return float(scores.agg(F.avg("s")).first()[0])
+    clusters = np.array(sorted(moments))
+    sizes = np.array([moments[c][0] for c in clusters], dtype=float)[:, None]
+    points = labelled.select("cluster", *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    rows = sample_rows(labelled.select(key, "cluster", *cols), sample_size, key, seed).collect()
+    sample = np.array([[float(r[c]) for c in cols] for r in rows])
+    parts = points.mapInPandas(_distance_sums(sample, clusters), "cluster int, sums array<double>")
+    # One row per cluster and sampled point, whatever the number of points.
+    totals = parts.select("cluster", F.posexplode("sums").alias("i", "s")).groupBy("cluster", "i").agg(F.sum("s"))
+    cluster, i, total = totals.toArrow().columns
+    sums = np.zeros((len(clusters), len(sample)))
+    sums[cluster.to_numpy(), i.to_numpy()] = total.to_numpy()
+    own = np.searchsorted(clusters, [r["cluster"] for r in rows]), np.arange(len(rows))
+    alone = sizes[own[0], 0] == 1
+    a = sums[own] / np.where(alone, 1, sizes[own[0], 0] - 1)
+    means = sums / sizes
+    means[own] = np.inf
+    b = means.min(axis=0)
+    larger = np.maximum(a, b)
+    return float(np.where(alone | (larger == 0), 0.0, (b - a) / np.where(larger == 0, 1, larger)).mean())
 
 
 def cluster_sizes(labelled: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Ward's merge order depends only on cluster sizes and centroids, so a set of
 weighted micro-clusters stands in for the rows.  Spark reduces all points
-to at most ``n_micro`` weighted centroids: the distinct points themselves
-when there are few enough (the merge table is then exact), otherwise the
-occupied cells of the finest grid whose cells fit.  Only
-that bounded summary is merged on the driver.
+to the cells of the finest grid that occupies at most ``n_micro`` of them; few
+distinct points get a cell each, and their merge table is exact.  Only that
+bounded summary is merged on the driver.
 """
 
 from __future__ import annotations
@@ -15,58 +14,8 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-
-def micro_clusters(points: DataFrame, cols: Sequence[str], n_micro: int = 500) -> tuple[np.ndarray, np.ndarray]:
-    """(centroids, weights) of at most ``n_micro`` micro-clusters covering every point."""
-    xs = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
-    pts = points.select(*xs)
-    d = len(cols)
-    xcols = [f"x{i}" for i in range(d)]
-
-    def summarise(keys) -> list:
-        return (
-            pts.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("w"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(xcols)])
-            .limit(n_micro + 1)
-            .collect()
-        )
-
-    rows = summarise(xcols)
-    if len(rows) > n_micro:
-        # One pass estimates the number of occupied cells for a ladder of
-        # cell sizes (HyperLogLog per size); the smallest size expected to
-        # fit is then tried exactly, growing only if the estimate was low.
-        box = pts.agg(*[F.min(x).alias(f"lo{i}") for i, x in enumerate(xcols)],
-                      *[F.max(x).alias(f"hi{i}") for i, x in enumerate(xcols)]).first()
-        span = max(box[f"hi{i}"] - box[f"lo{i}"] for i in range(d)) or 1.0
-        ladder = [span * 2.0 ** (-j / 2.0) for j in range(48)]
-
-        def cell_key(size: float):
-            return F.struct(*[F.floor(F.col(x) / F.lit(size)).cast("long") for x in xcols])
-
-        estimates = pts.agg(
-            *[F.approx_count_distinct(cell_key(sz), 0.02).alias(f"c{j}") for j, sz in enumerate(ladder)]
-        ).first()
-        fitting = [sz for j, sz in enumerate(ladder) if estimates[f"c{j}"] <= 0.9 * n_micro]
-        size = min(fitting) if fitting else ladder[0]
-        while True:
-            cells = [F.floor(F.col(x) / F.lit(size)).cast("long").alias(f"g{i}") for i, x in enumerate(xcols)]
-            rows = (
-                pts.select(*xcols, *cells)
-                .groupBy(*[f"g{i}" for i in range(d)])
-                .agg(F.count(F.lit(1)).alias("w"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(xcols)])
-                .limit(n_micro + 1)
-                .collect()
-            )
-            if len(rows) <= n_micro:
-                break
-            size *= math.sqrt(2.0)
-    rows = sorted(rows, key=lambda r: tuple(r[f"m{i}"] for i in range(d)))
-    centroids = np.array([[r[f"m{i}"] for i in range(d)] for r in rows], dtype=float)
-    weights = np.array([r["w"] for r in rows], dtype=float)
-    return centroids, weights
+from clickscope.operators.grid import micro_clusters
 
 
 def ward_merges(centroids: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, int, float, int]]:

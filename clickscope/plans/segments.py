@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.operators import density_clusters as DC
 from clickscope.operators import evaluate as EV
 from clickscope.operators import kmeans as KM
 from clickscope.operators import quantiles as Q
@@ -232,6 +233,16 @@ def mean_shift(spark: SparkSession, data_dir: str, bandwidth: float | None = Non
     return labels
 
 
+def optics_reachability(spark: SparkSession, data_dir: str, min_samples: int = 5, max_eps: float = 0.1) -> DataFrame:
+    """Each user point's distance to its ``min_samples``-th nearest point, null beyond ``max_eps``."""
+    return DC.core_distances(points(spark, data_dir), SCORES, max_eps, min_samples)
+
+
+def density_clusters(spark: SparkSession, data_dir: str, eps: float = 0.1, min_samples: int = 5) -> DataFrame:
+    """Clusters of densely lying user points, with noise marked by a null cluster."""
+    return DC.density_clusters(points(spark, data_dir), SCORES, eps, min_samples)
+
+
 def ward_linkage(spark: SparkSession, data_dir: str, n_micro: int = 500) -> DataFrame:
     from clickscope.operators.hierarchy import ward_linkage as ward
 
@@ -239,9 +250,9 @@ def ward_linkage(spark: SparkSession, data_dir: str, n_micro: int = 500) -> Data
     return spark.createDataFrame(merges, "step int, left int, right int, height double, size bigint")
 
 
-# Reference SQL (DuckDB) for the fixed labelling and its scores.  Silhouette
-# is stated exactly (all pairs); the job matches it while the points fit in
-# one sample.
+# Reference SQL (DuckDB) for the fixed labelling, its scores and density
+# clusters.  Silhouette is stated exactly (all pairs); the job matches it while
+# the points fit in one sample.
 
 _POINTS_CTE = """
 pts AS (
@@ -362,3 +373,33 @@ QUANTILE_SUMMARY_SQL = " UNION ALL ".join(
     f"FROM segment_points"
     for c in SCORES
 )
+
+_CORE_CTE = (
+    "WITH RECURSIVE"
+    + _POINTS_CTE
+    + """
+, pair AS (SELECT p.user_id AS a, q.user_id AS b,
+                  sqrt(((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y)) + (p.z - q.z) * (p.z - q.z)) AS dist
+           FROM pts p, pts q)
+, core AS (SELECT a, dist FROM pair WHERE dist <= 0.1
+           QUALIFY row_number() OVER (PARTITION BY a ORDER BY dist) = 5)
+"""
+)
+
+OPTICS_REACHABILITY_SQL = (
+    _CORE_CTE + "SELECT user_id, dist AS core_distance FROM pts LEFT JOIN core ON core.a = pts.user_id"
+)
+
+DENSITY_CLUSTERS_SQL = (
+    _CORE_CTE
+    + """
+, link AS (SELECT a, b FROM pair WHERE dist <= 0.1 AND a IN (SELECT a FROM core) AND b IN (SELECT a FROM core))
+, reach AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reach r JOIN link l ON l.a = r.b)
+, member AS (SELECT a, min(b) AS cluster_key FROM reach GROUP BY a)
+, border AS (SELECT pair.a, m.cluster_key FROM pair JOIN member m ON m.a = pair.b
+             WHERE dist <= 0.1 AND pair.a NOT IN (SELECT a FROM core)
+             QUALIFY row_number() OVER (PARTITION BY pair.a ORDER BY dist, pair.b) = 1)
+SELECT user_id, m.a IS NOT NULL AS is_core, coalesce(m.cluster_key, b.cluster_key) AS cluster_key
+FROM pts LEFT JOIN member m ON m.a = user_id LEFT JOIN border b ON b.a = user_id
+"""
+)
