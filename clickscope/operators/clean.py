@@ -8,10 +8,11 @@ list.  Late rows keep their id and time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions import split_genres, strict_date, strict_timestamp_ntz, uniform_hash
+from clickscope.functions.columns import GENRE_SEPARATOR
 from clickscope.runtime import fits_broadcast
 
 CLEAN_COLUMNS = [
@@ -25,8 +26,8 @@ CLEAN_COLUMNS = [
     "user_id",
 ]
 
-# Marker the export writes for a release date it does not know.
-MISSING_DATE_MARKER = "NOT AVAILABLE"
+# Marker the export writes for a release date or a genre list it does not know.
+MISSING_MARKER = "NOT AVAILABLE"
 
 # Largest side, in rows, that an operator broadcasts after measuring it.
 BROADCAST_ROWS = 2_000_000
@@ -69,7 +70,7 @@ def quarantined_clicks(raw: DataFrame) -> DataFrame:
     """
     bad_time = F.col("datetime").isNotNull() & strict_timestamp_ntz("datetime").isNull()
     bad_date = F.col("release_date").isNotNull() & strict_date("release_date").isNull()
-    missing = F.col("release_date") == F.lit(MISSING_DATE_MARKER)
+    missing = F.col("release_date") == F.lit(MISSING_MARKER)
     reason = F.concat_ws(
         ",",
         F.when(bad_time, F.lit("datetime")),
@@ -108,7 +109,7 @@ def validation_summary(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("datetime").isNotNull() & ts.isNull()).alias("bad_datetime"),
         F.count_if(
             F.col("release_date").isNotNull()
-            & (F.col("release_date") != F.lit(MISSING_DATE_MARKER))
+            & (F.col("release_date") != F.lit(MISSING_MARKER))
             & rd.isNull()
         ).alias("bad_release_date"),
         F.count_if(F.col("duration").isNull()).alias("null_duration"),
@@ -168,6 +169,41 @@ def consistency_violations(
     )
 
 
+def movie_catalog(clicks: DataFrame) -> DataFrame:
+    """One row per movie with the title, genre list and release date that most of its clicks have.
+
+    Each attribute is settled on its own; nulls don't compete, ties go to the
+    smallest text.  A genre list that only says ``NOT AVAILABLE`` is taken when
+    the movie has no other.  Clicks are counted per value before they are
+    compared, so a popular movie costs no more than another.
+    """
+    texts = {
+        "clicks": F.lit(""),
+        "title": F.col("title"),
+        "genres": F.array_join("genres", GENRE_SEPARATOR),
+        "release_date": F.col("release_date").cast("string"),
+    }
+    values = F.array(*[F.struct(F.lit(name).alias("attribute"), text.alias("value")) for name, text in texts.items()])
+    counted = (
+        clicks.select("movie_id", F.inline(values))
+        .where(F.col("value").isNotNull())
+        .groupBy("movie_id", "attribute", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    unknown = (F.col("attribute") == "genres") & (F.col("value") == MISSING_MARKER)
+    place = F.struct(unknown.alias("unknown"), (-F.col("n")).alias("fewer"), "value")
+
+    def settled(attribute: str) -> Column:
+        return F.min(F.when(F.col("attribute") == attribute, place))["value"]
+
+    return counted.groupBy("movie_id").agg(
+        settled("title").alias("title"),
+        split_genres(settled("genres")).alias("genres"),
+        settled("release_date").cast("date").alias("release_date"),
+        F.max(F.when(F.col("attribute") == "clicks", F.col("n"))).alias("clicks"),
+    )
+
+
 def explode_genres(clicks: DataFrame) -> DataFrame:
     """One row per click and position in its genre list."""
     return clicks.select(

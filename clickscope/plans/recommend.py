@@ -15,6 +15,10 @@ from clickscope.plans.clean_sql import CLEAN_CLICKS_CTE
 from clickscope.runtime import join_path, new_run_dir, written
 
 
+# Recommendations made from the clicks before this time are measured by the later ones.
+BACKTEST_CUTOFF = "2023-01-01 00:00:00"
+
+
 @dataclass(frozen=True)
 class GenreSketch:
     """Genre sets of all accounts and their LSH index, built once per job."""
@@ -36,8 +40,7 @@ def _genre_sets(clicks: DataFrame, vocab: DataFrame) -> DataFrame:
     return written(M.user_genre_matrix(clicks, vocab), "genre_sets")
 
 
-def build_genre_sketch(spark: SparkSession, data_dir: str, n_bands: int = 6, compat: bool = False) -> GenreSketch:
-    clicks = inputs.clean_view_log(spark, data_dir)
+def build_genre_sketch(clicks: DataFrame, n_bands: int = 6, compat: bool = False) -> GenreSketch:
     vocab = written(M.genre_vocabulary(clicks), "genre_vocabulary")
     vocab_size = vocab.count()
     matrix = _genre_sets(clicks, vocab)
@@ -64,22 +67,25 @@ def user_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    return build_genre_sketch(spark, data_dir, compat=compat).signatures
+    return build_genre_sketch(inputs.clean_view_log(spark, data_dir), compat=compat).signatures
 
 
 def lsh_buckets(spark: SparkSession, data_dir: str, n_bands: int = 6) -> DataFrame:
-    return build_genre_sketch(spark, data_dir, n_bands).buckets
+    return build_genre_sketch(inputs.clean_view_log(spark, data_dir), n_bands).buckets
+
+
+def _neighbors_of(clicks: DataFrame, targets: DataFrame) -> tuple[GenreSketch, DataFrame]:
+    sk = build_genre_sketch(clicks)
+    return sk, M.similar_users(M.lsh_candidates(sk.buckets, targets), sk.matrix)
 
 
 def _lsh_neighbors(spark: SparkSession, data_dir: str) -> tuple[GenreSketch, DataFrame]:
-    sk = build_genre_sketch(spark, data_dir)
-    cands = M.lsh_candidates(sk.buckets, inputs.target_users(spark, data_dir))
-    return sk, M.similar_users(cands, sk.matrix)
+    return _neighbors_of(inputs.clean_view_log(spark, data_dir), inputs.target_users(spark, data_dir))
 
 
-def lsh_candidates(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    sk = build_genre_sketch(spark, data_dir)
-    return M.lsh_candidates(sk.buckets, inputs.target_users(spark, data_dir), n)
+def lsh_candidates(spark: SparkSession, data_dir: str, n: int = 10, compat: bool = False) -> DataFrame:
+    sk = build_genre_sketch(inputs.clean_view_log(spark, data_dir), compat=compat)
+    return M.lsh_candidates(sk.buckets, inputs.target_users(spark, data_dir), n, compat)
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +118,10 @@ def common_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.common_titles(nb, R.top_titles_per_user(sk.clicks))
 
 
-def recommend_titles(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def recommend_titles(spark: SparkSession, data_dir: str, n: int = 5, exclude_seen: bool = False) -> DataFrame:
     sk, nb = _lsh_neighbors(spark, data_dir)
-    return R.recommend_titles(nb, R.top_titles_per_user(sk.clicks), n)
+    seen = R.watched_titles(sk.clicks) if exclude_seen else None
+    return R.recommend_titles(nb, R.top_titles_per_user(sk.clicks), n, seen)
 
 
 def recommend_titles_exact(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -152,6 +159,36 @@ def recommend_for_targets(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(path)
 
 
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, cutoff: str = BACKTEST_CUTOFF, n: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """How well titles recommended from the clicks before ``cutoff`` foresee the clicks from then on.
+
+    Accounts with clicks on both sides take part.  Writes ``recommendations``
+    and ``hit_share`` (one row: the share of recommended titles that were
+    watched) under ``out_dir``; returns the counts per account.
+    """
+    out_dir = out_dir or new_run_dir(spark, "recommendation_backtest")
+    clicks = inputs.clean_view_log(spark, data_dir).where("user_id IS NOT NULL AND datetime IS NOT NULL")
+    before = F.col("datetime") < F.lit(cutoff).cast("timestamp_ntz")
+    history, future = written(clicks.where(before), "history"), written(clicks.where(~before), "future")
+    targets = written(history.select("user_id").intersect(future.select("user_id")), "targets")
+
+    sk, nb = _neighbors_of(history, targets)
+    seen = R.watched_titles(history)
+    path = join_path(out_dir, "recommendations")
+    R.recommend_titles(nb, R.top_titles_per_user(sk.clicks), n, seen).write.mode("error").parquet(path)
+    counts = written(R.hit_counts(spark.read.parquet(path), seen, R.watched_titles(future), targets), "hit_counts")
+    share = F.try_divide(F.sum("hits"), F.sum("recommended"))
+    counts.agg(share.alias("hit_share")).write.mode("error").parquet(join_path(out_dir, "hit_share"))
+    return counts
+
+
+def title_cooccurrence(spark: SparkSession, data_dir: str, min_accounts: int = 10) -> DataFrame:
+    """Pairs of titles watched by at least ``min_accounts`` of the same accounts."""
+    return R.title_pairs(R.watched_titles(inputs.clean_view_log(spark, data_dir)), min_accounts)
+
+
 # Reference SQL (DuckDB).  The CTEs restate each step by brute force: the
 # bucket self-join and the exact neighbour search compare every pair.
 
@@ -226,11 +263,11 @@ _TOP_TITLES_CTE = """
 """
 
 
-def _recs_cte(nb: str) -> str:
+def _recs_cte(nb: str, wanted: str = "TRUE") -> str:
     return f"""
 , nt AS (
   SELECT n.user_id, n.rank AS n_rank, t.title, t.click_count
-  FROM {nb} n JOIN top_titles t ON t.user_id = n.neighbor_id WHERE n.rank <= 2)
+  FROM {nb} n JOIN top_titles t ON t.user_id = n.neighbor_id WHERE n.rank <= 2 AND {wanted})
 , pt AS (
   SELECT user_id, title, CASE WHEN count(*) >= 2 THEN 0 ELSE min(n_rank) END AS tier, sum(click_count) AS score
   FROM nt GROUP BY ALL)
@@ -339,3 +376,37 @@ SELECT q.request_id, q.user_id, r.rank, r.title, f.genres
 FROM rec_targets q JOIN recs r USING (user_id) LEFT JOIN firstg f USING (title)
 """
 )
+RECOMMENDATION_BACKTEST_SQL = (
+    f"""
+WITH every_click AS (WITH {CLEAN_CLICKS_CTE} SELECT * FROM clean WHERE datetime IS NOT NULL)
+, clean AS (SELECT * FROM every_click WHERE datetime < TIMESTAMP '{BACKTEST_CUTOFF}')
+, later AS (SELECT DISTINCT user_id, title FROM every_click WHERE datetime >= TIMESTAMP '{BACKTEST_CUTOFF}')
+, rec_targets AS (SELECT DISTINCT user_id FROM clean WHERE user_id IN (SELECT user_id FROM later))
+"""
+    + _VOCAB_CTE
+    + _MATRIX_CTE
+    + _SIGNATURE_CTE
+    + _LSH_CTE
+    + _TOP_TITLES_CTE
+    + _recs_cte("simnb", "NOT EXISTS (SELECT 1 FROM clean c WHERE c.user_id = n.user_id AND c.title = t.title)")
+    + """
+, fresh AS (
+  SELECT user_id, title FROM later l
+  WHERE title IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.user_id = l.user_id AND c.title = l.title))
+, made AS (SELECT user_id, count(*) AS n FROM recs GROUP BY user_id)
+, hit AS (SELECT user_id, count(*) AS n FROM recs JOIN later USING (user_id, title) GROUP BY user_id)
+, found AS (SELECT user_id, count(*) AS n FROM fresh GROUP BY user_id)
+SELECT t.user_id, coalesce(made.n, 0) AS recommended, coalesce(hit.n, 0) AS hits, coalesce(found.n, 0) AS new_titles
+FROM rec_targets t LEFT JOIN made USING (user_id) LEFT JOIN hit USING (user_id) LEFT JOIN found USING (user_id)
+"""
+)
+TITLE_COOCCURRENCE_SQL = (
+    "WITH"
+    + CLEAN_CLICKS_CTE
+    + """
+, watched AS (SELECT DISTINCT user_id, title FROM clean WHERE user_id IS NOT NULL AND title IS NOT NULL)
+SELECT a.title AS title_a, b.title AS title_b, count(*) AS accounts
+FROM watched a JOIN watched b ON a.user_id = b.user_id AND a.title < b.title
+GROUP BY ALL HAVING count(*) >= 10
+"""
+)

@@ -14,7 +14,10 @@ from clickscope.operators import density_clusters as DC
 from clickscope.operators import evaluate as EV
 from clickscope.operators import kmeans as KM
 from clickscope.operators import quantiles as Q
+from clickscope.operators import reduce as R
+from clickscope.operators.features import user_features as build_features
 from clickscope.plans import inputs
+from clickscope.plans.analysis import KEPT_NUMERIC, SCORE_NAMES, score_table
 from clickscope.runtime import join_path, new_run_dir, written
 
 SCORES = inputs.SCORE_COLUMNS
@@ -179,9 +182,6 @@ def segment_users(
     than from the whole lineage, and the iterative step scans a small,
     persisted score table.
     """
-    from clickscope.operators.features import user_features as build_features
-    from clickscope.plans.analysis import SCORE_NAMES, score_table
-
     out_dir = out_dir or new_run_dir(spark, "segment_users")
     feature_path = join_path(out_dir, "user_features")
     build_features(inputs.clean_view_log(spark, data_dir)).write.mode("error").parquet(feature_path)
@@ -199,10 +199,46 @@ def segment_users(
     return spark.read.parquet(label_path)
 
 
+def segment_migration(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2022,
+    k: int = 3,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = 50,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Each account's segment in ``year - 1`` and in ``year``, both by the earlier year's segmentation.
+
+    Feature means and deviations, components and centroids are fitted to the
+    clicks of ``year - 1`` and applied unchanged to those of ``year``.  Writes the
+    model (``components``, ``centroids``) and ``segments`` under ``out_dir``.
+    Values of a year in which an account has no scores are null.
+    """
+    out_dir = out_dir or new_run_dir(spark, "segment_migration")
+    clicks = inputs.clean_view_log(spark, data_dir)
+    before, after = (written(build_features(clicks.where(F.year("datetime") == y)), "features") for y in (year - 1, year))
+    model = R.fit_pca(before, KEPT_NUMERIC)
+    scores = written(R.pca_scores(before, model, SCORE_NAMES), "scores")
+    fit = fit_kmeans_pp(scores, k, seed, max_iter, SCORE_NAMES)
+    spark.createDataFrame(
+        list(zip(model.columns, model.means, model.stds, model.vectors.tolist(), strict=True)),
+        "variable string, mean double, deviation double, weights array<double>",
+    ).coalesce(1).write.mode("error").parquet(join_path(out_dir, "components"))
+    spark.createDataFrame(
+        list(enumerate(fit.centroids)), "cluster int, center array<double>"
+    ).coalesce(1).write.mode("error").parquet(join_path(out_dir, "centroids"))
+
+    cluster, _ = KM.nearest(SCORE_NAMES, fit.centroids)
+    earlier = scores.select("user_id", cluster.alias("previous_segment"))
+    later = R.pca_scores(after, model, SCORE_NAMES).select("user_id", cluster.alias("segment"), *SCORE_NAMES)
+    path = join_path(out_dir, "segments")
+    earlier.join(later, "user_id", "full").write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def profile_segments(spark: SparkSession, data_dir: str, q: int = 4, out_dir: str | None = None) -> DataFrame:
     """Per score column, cluster and quartile bin: the percentage of the cluster's accounts."""
-    from clickscope.plans.analysis import SCORE_NAMES
-
     labels = segment_users(spark, data_dir, out_dir=out_dir)
     parts = []
     for c in SCORE_NAMES:

@@ -12,8 +12,8 @@ Every job follows the same pattern:
   overwritten if the batch is replayed after a failure, so every batch
   lands exactly once;
 * keyed running tables (counts, totals, features) are written as the
-  changed rows of each batch; the current table is the newest row per key,
-  which :func:`latest_rows` reads back.
+  changed rows of each batch; at the end of a run :func:`merge_changes` merges
+  them into the table's next version, which has one row per key.
 
 Jobs run with ``Trigger.AvailableNow``: they consume what has arrived and
 stop, and the next run resumes from the checkpoint.
@@ -30,6 +30,8 @@ from clickscope.runtime import join_path
 from clickscope.sources import RAW_CLICK_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+VERSION_COLUMN = "version"
+CHANGES = "_changes"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Keeps dedup and aggregation state on local disk instead of the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,14 +74,11 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows of a per-batch table, with their batch id; empty if nothing was written."""
-    try:
-        return spark.read.parquet(table)
-    except Exception:
-        if _is_directory(spark, table):
-            raise
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
+def _finished(spark: SparkSession, table: str, column: str) -> int | None:
+    """The highest number of the completely written ``<column>=<number>`` folders of ``table``."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(table, f"{column}=*/_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=None)
 
 
 def latest_rows(batches: DataFrame, key: str) -> DataFrame:
@@ -88,6 +87,23 @@ def latest_rows(batches: DataFrame, key: str) -> DataFrame:
     return batches.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", BATCH_COLUMN)
 
 
+def merge_changes(spark: SparkSession, table: str, key: str) -> str:
+    """Merge the changes that came since ``table``'s last version into a new one; return its folder.
+
+    A version has one row per key and is numbered by the last batch it holds.
+    Readers of an older version keep it; without new batches none is written.
+    """
+    known, newest = _finished(spark, table, VERSION_COLUMN), _finished(spark, table + CHANGES, BATCH_COLUMN)
+    path = join_path(table, f"{VERSION_COLUMN}={newest}")
+    if known != newest:
+        rows = spark.read.parquet(table + CHANGES)
+        if known is not None:
+            last = spark.read.parquet(join_path(table, f"{VERSION_COLUMN}={known}"))
+            rows = rows.where(F.col(BATCH_COLUMN) > known).unionByName(last.withColumn(BATCH_COLUMN, F.lit(known)))
+        latest_rows(rows, key).write.mode("overwrite").parquet(path)
+    return path
+
+
 def ingest_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Clean clicks appended to ``<out_dir>/clicks``, bad text to ``<out_dir>/quarantine``.
 
@@ -109,7 +125,7 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_
 
 
 def title_count_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Running click counts per title; each batch writes the titles it changed."""
+    """Running click counts per title.  Returns the folder of the current table."""
     _prefer_rocksdb(spark)
     table = join_path(out_dir, "title_counts")
     counts = (
@@ -120,14 +136,14 @@ def title_count_stream(spark: SparkSession, source: str, out_dir: str, max_files
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
     _run(
-        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, table, i)),
+        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, table + CHANGES, i)),
         join_path(out_dir, "_checkpoint"),
     )
-    return table
+    return merge_changes(spark, table, "title")
 
 
 def user_watchtime_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Running per-account clicks, watch time and latest click; each batch writes the accounts it changed."""
+    """Running per-account clicks, watch time and latest click.  Returns the folder of the current table."""
     _prefer_rocksdb(spark)
     table = join_path(out_dir, "user_watchtime")
     typed = type_clicks(click_stream(spark, source, max_files_per_trigger).dropDuplicates(["click_id"]))
@@ -147,10 +163,10 @@ def user_watchtime_stream(spark: SparkSession, source: str, out_dir: str, max_fi
         )
     )
     _run(
-        totals.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, table, i)),
+        totals.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, table + CHANGES, i)),
         join_path(out_dir, "_checkpoint"),
     )
-    return table
+    return merge_changes(spark, table, "user_id")
 
 
 def feature_upsert_stream(
@@ -160,8 +176,8 @@ def feature_upsert_stream(
 
     Each batch appends its new clean clicks to ``<out_dir>/clicks``, finds
     the accounts they touch, recomputes those accounts' features over all
-    their clicks so far, and writes the new rows to ``<out_dir>/features``;
-    the current feature table is the newest row per account.  Only touched
+    their clicks so far, and writes the new rows, which are merged into
+    ``<out_dir>/features`` at the end.  Returns the current table's folder.  Only touched
     accounts are recomputed: their clicks are found by a semi join on the
     account, so a batch costs in proportion to the accounts it touches.
     """
@@ -176,7 +192,7 @@ def feature_upsert_stream(
         touched = spark.read.parquet(join_path(clicks_table, f"{BATCH_COLUMN}={batch_id}")).select("user_id")
         touched = touched.where(F.col("user_id").isNotNull()).distinct()
         mine = every.join(touched, "user_id", "left_semi")
-        _write_batch(user_features(mine), features_table, batch_id)
+        _write_batch(user_features(mine), features_table + CHANGES, batch_id)
 
     _run(fresh.writeStream.foreachBatch(write), join_path(out_dir, "_checkpoint"))
-    return features_table
+    return merge_changes(spark, features_table, "user_id")

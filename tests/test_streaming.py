@@ -13,7 +13,6 @@ from clickscope.sources import read_view_log, table_path
 from clickscope.streaming import (
     feature_upsert_stream,
     ingest_stream,
-    latest_rows,
     title_count_stream,
     user_watchtime_stream,
 )
@@ -47,23 +46,22 @@ def test_streams_resume_without_loss_or_repeats(spark, sf_small):
 
     def run_all():
         ingest_stream(spark, source, out["ingest"], max_files_per_trigger=1)
-        title_count_stream(spark, source, out["titles"], max_files_per_trigger=1)
-        user_watchtime_stream(spark, source, out["users"], max_files_per_trigger=1)
-        feature_upsert_stream(spark, source, out["features"], max_files_per_trigger=1)
+        return [
+            spark.read.parquet(job(spark, source, out[name], max_files_per_trigger=1))
+            for name, job in (("titles", title_count_stream), ("users", user_watchtime_stream), ("features", feature_upsert_stream))
+        ]
 
     run_all()
     _arrive(spark, raw, source, 2, c, end)
-    run_all()  # resumes from the checkpoints and reads only the new file
+    titles, users, feats = run_all()  # resumes from the checkpoints and reads only the new file
 
     clean = clean_clicks(raw)
     ingested = spark.read.parquet(os.path.join(out["ingest"], "clicks")).drop("batch_id")
     assert rows_of_spark(ingested) == rows_of_spark(clean)
 
-    titles = latest_rows(spark.read.parquet(os.path.join(out["titles"], "title_counts")), "title")
     want_titles = clean.where("title IS NOT NULL").groupBy("title").agg(F.count(F.lit(1)).alias("click_count"))
     assert rows_of_spark(titles.select("title", "click_count")) == rows_of_spark(want_titles)
 
-    users = latest_rows(spark.read.parquet(os.path.join(out["users"], "user_watchtime")), "user_id")
     want_users = clean.where("user_id IS NOT NULL").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.coalesce(F.sum("duration"), F.lit(0.0)).alias("total_duration"),
@@ -71,6 +69,5 @@ def test_streams_resume_without_loss_or_repeats(spark, sf_small):
     )
     assert rows_of_spark(users.select("user_id", "clicks", "total_duration", "last_click")) == rows_of_spark(want_users)
 
-    feats = latest_rows(spark.read.parquet(os.path.join(out["features"], "features")), "user_id")
     want = user_features(clean)
     assert rows_of_spark(feats.select(*want.columns)) == rows_of_spark(want)
