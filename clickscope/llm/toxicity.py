@@ -4,10 +4,12 @@ Toxic and ordinary labelled texts each give a word distribution, smoothed as
 Kneser and Ney do: a word counts by the number of distinct documents it occurs
 in, a fixed discount is taken from every count, and the mass so freed is dealt
 out by counts that both classes share.  A rare word therefore weighs about the
-same in both models.  A text is described by log-likelihood ratios that don't
-depend on its length: those of its two most telling words and the mean over its
-words.  A logistic curve, fitted on labelled texts that the word models haven't
-seen, turns them into a score.
+same in both models.  A text is described by two means over all its words, so
+that neither grows with its length: that of the log-likelihood ratio, which is
+the difference of the two length-normalised log-likelihoods, and that of the
+likelihood ratio itself, which is about 1 in ordinary texts and is raised by a
+few telling words.  A logistic curve, fitted on labelled texts that the word
+models haven't seen, turns them into a score.
 
 Learning reads at most about ``MAX_LABELLED`` labelled texts, chosen by a hash;
 scoring reads every whole text.  Null texts count as empty.  When one of the
@@ -37,8 +39,8 @@ FIT_FOLDS = 5
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def distinct_words(text: str) -> set[str]:
-    return set(WORD.findall(text.lower()))
+def words(text: str) -> list[str]:
+    return WORD.findall(text.lower())
 
 
 @dataclass
@@ -57,10 +59,10 @@ def _count_words(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen[toxic].update(distinct_words(text))
-            words = list(seen[0].keys() | seen[1].keys())
+                seen[toxic].update(set(words(text)))
+            found = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), *(pa.array([s[w] for w in words], pa.int64()) for s in seen)],
+                [pa.array(found, pa.string()), *(pa.array([s[w] for w in found], pa.int64()) for s in seen)],
                 ["word", "ordinary", "toxic"],
             )
 
@@ -72,13 +74,13 @@ def _word_ratios(counts: DataFrame) -> tuple[dict[str, float], float] | None:
     total = counts.agg(
         F.sum("ordinary"), F.sum("toxic"), F.count_if(F.col("ordinary") > 0), F.count_if(F.col("toxic") > 0), F.count("*")
     ).first()
-    uses, kinds, words = total[0:2], total[2:4], total[4]
+    uses, kinds, distinct = total[0:2], total[2:4], total[4]
     if not uses[0] or not uses[1]:
         return None
 
     def ratio(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         both = ordinary + toxic
-        shared = (np.maximum(both - DISCOUNT, 0) + DISCOUNT * words / (words + 1)) / sum(uses)
+        shared = (np.maximum(both - DISCOUNT, 0) + DISCOUNT * distinct / (distinct + 1)) / sum(uses)
         logs = [
             np.log((np.maximum(n - DISCOUNT, 0) + DISCOUNT * kinds[c] * shared) / uses[c])
             for c, n in enumerate((ordinary, toxic))
@@ -91,18 +93,16 @@ def _word_ratios(counts: DataFrame) -> tuple[dict[str, float], float] | None:
 
 
 def _evidence(text: str | Column, ratios, unknown: float) -> Column:
-    """The two highest ratios among a text's distinct words and the mean of all; ``ratios`` is a broadcast table."""
+    """The mean log ratio of a text's words and the logarithm of their mean ratio; ``ratios`` is a broadcast table."""
 
     @F.arrow_udf("array<double>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = ratios.value
         for batch in batches:
             out = []
-            for text in batch.to_pylist():
-                found = [table.get(w, unknown) for w in distinct_words(text)] or [unknown]
-                best = max(found)
-                found.remove(best)
-                out.append([best, max(found, default=unknown), (sum(found) + best) / (len(found) + 1)])
+            for text in batch:
+                found = np.array([table.get(w, unknown) for w in words(text.as_py())] or [unknown])
+                out.append([found.mean(), np.log(np.exp(found).mean())])
             yield pa.array(out, pa.list_(pa.float64()))
 
     return measure(text_or_empty(text))

@@ -217,6 +217,20 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert docs.select(toxicity.toxicity_score(docs, None).alias("s")).distinct().first().s == 0
 
 
+def test_toxicity_does_not_grow_with_length(spark):
+    draw = np.random.default_rng(12)
+    rare, insults = [WORDS[i % 16] + "abcdefghij"[i // 16 % 10] + "abcdefghijklm"[i // 160] for i in range(2000)], [f"nitwit{c}" for c in "abcdefghijklmnopqrst"]
+    clean = [f"{prose(i, 60)} {' '.join(draw.choice(rare, 10))}" for i in range(900)]
+    # stand-ins for toxic words in invented texts
+    texts = [f"{t} {' '.join(draw.choice(insults, 3))}" if i % 6 == 0 else t for i, t in enumerate(clean)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(600)], "doc_id long, toxic int"))
+    long = [(0, " ".join(clean[600:])), (1, " ".join(clean[600:] * 4)), (2, " ".join(texts[600::6]))]
+    long = spark.createDataFrame(long, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in long.select("doc_id", toxicity.toxicity_score(long, model).alias("score")).collect()}
+    assert got[0] < 0.5 and got[1] < 0.5 < got[2]
+
+
 # All names, numbers and addresses below are invented for the test.
 PRIVATE_TEXT = "Mail jane.roe@mail.example.com or JANE.ROE@MAIL.EXAMPLE.COM, call +1 (212) 555-0147, pay 4111 1111 1111 1111 from 10.20.30.40. Maria Keller left."
 
