@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from clickscope.llm import bpe, chat, class_lm, embedding_dup, exact_dedup, near_dup, packing, privacy, toxicity
 from clickscope.llm.common import read_table
@@ -13,6 +19,14 @@ def _doc_hash() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary"))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _piece_checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+    """CRC-32 of each piece's ids as little-endian 32-bit numbers; the pieces fill the sequence in order."""
+    values, ends = ids.flatten().to_numpy().astype("<i4", copy=False), np.cumsum([0, *lengths.flatten().to_numpy()])
+    sums = pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *pa.compute.list_value_length(lengths).to_numpy()]), pa.int32()), sums)
+
+
 def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates: doc_id, n_replaced, text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -48,8 +62,12 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's token ids packed into sequences of 1024."""
-    return packing.pack_texts(read_table(spark, data_dir, "documents"), bpe.tokenizer_path())
+    """Every document's token ids packed into sequences of 1024: the place of each piece and a checksum of its ids."""
+    packed = packing.pack_texts(read_table(spark, data_dir, "documents"), bpe.tokenizer_path())
+    return packed.select("sequence_id", F.explode(F.arrays_zip("pieces", _piece_checksums("ids", "pieces.length").alias("crc32")))).select(
+        "col.pieces.doc_id", "col.pieces.start", "col.pieces.length", F.col("col.crc32").alias("ids_crc32"),
+        "col.pieces.doc_tokens", "sequence_id", "col.pieces.offset",
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

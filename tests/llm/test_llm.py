@@ -9,12 +9,13 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickscope.llm import bpe, chat, class_lm, embedding_dup, exact_dedup, near_dup, packing, privacy, secret_scan, toxicity
+from clickscope.llm import bpe, chat, class_lm, embedding_dup, exact_dedup, jobs, near_dup, packing, privacy, secret_scan, toxicity
 
 WORDS = "stone river cloud garden window paper silver market bridge forest letter number summer winter table music".split()
 DOCS = "doc_id long, text string, n_chars long, kept boolean, root string"
@@ -102,17 +103,30 @@ def test_first_fit_matches_a_plain_search():
 
 def test_packing_holds_every_id_once(odd_docs, no_docs):
     path, size = bpe.tokenizer_path(), 128
-    pieces = packing.pack_texts(odd_docs, path, size).toPandas()
+    sequences = packing.pack_texts(odd_docs, path, size).collect()
+    pieces = pd.DataFrame([(*p, r.sequence_id, r.ids[p.offset : p.offset + p.length]) for r in sequences for p in r.pieces])
+    pieces.columns = ["doc_id", "start", "length", "doc_tokens", "offset", "sequence_id", "ids"]
     for r in odd_docs.collect():
         ids = np.append(bpe.encoder(path).encode((r.text or "").encode()), 0).astype("<u4")
         own = pieces[pieces.doc_id == r.doc_id].sort_values("start")
         assert own.start.tolist() == [0, *np.cumsum(own.length)[:-1]] and own.length.sum() == len(ids) == own.doc_tokens.iloc[0]
-        assert all(zlib.crc32(ids[a : a + n].tobytes()) == c for a, n, c in zip(own.start, own.length, own.ids_crc32, strict=True))
+        assert [i for piece in own.ids for i in piece] == ids.tolist()
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *np.cumsum(own.length)[:-1]] and own.length.sum() <= size
+    assert len({r.sequence_id for r in sequences}) == len(sequences) and all(len(r.ids) == sum(p.length for p in r.pieces) for r in sequences)
     assert packing.pack_texts(no_docs, path).count() == 0
 
 
+def test_packing_job_sums_up_every_piece(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces, path = jobs.pack_documents(spark, str(tmp_path)).toPandas(), bpe.tokenizer_path()
+    for r in odd_docs.collect():
+        ids = np.append(bpe.encoder(path).encode((r.text or "").encode()), 0).astype("<u4")
+        own = pieces[pieces.doc_id == r.doc_id]
+        assert own.length.sum() == len(ids)
+        assert all(zlib.crc32(ids[a : a + n].tobytes()) == c for a, n, c in zip(own.start, own.length, own.ids_crc32, strict=True))
+
+
 def jaccard_links(texts: dict[int, str | None], threshold: float = 0.8):
     sets = {}
     for i, t in texts.items():
