@@ -125,10 +125,13 @@ def candidate_edges(signed: DataFrame) -> DataFrame:
     return inner.union(outer.where("doc_id <> low").select("doc_id", "low")).distinct()
 
 
-def compare(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def compare(
+    sets: list[np.ndarray], copies: np.ndarray, second: np.ndarray, across: bool, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """For each set the number of documents it links with, and the root of its group.
 
-    With two blocks only pairs across them count.  Shingles that occur in one set
+    ``second`` marks the sets of the second block; if ``across``, only pairs of
+    one set from each block count, so an empty block gives none.  Shingles that occur in one set
     only can't be shared, so they are left out of the bit rows.
     """
     sizes = np.array([len(s) for s in sets])
@@ -140,9 +143,8 @@ def compare(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, thres
     bits = np.zeros((len(sets), max(1, -(-int((uses > 1).sum()) // 64))), "uint64")
     np.bitwise_or.at(bits, (row, column >> 6), np.uint64(1) << (column & 63).astype("uint64"))
     links, groups = np.zeros(len(sets), "int64"), LocalGroups(len(sets))
-    order = np.argsort(block, kind="stable")
-    first = int((block == block[order[0]]).sum())
-    across = first < len(sets)
+    order = np.argsort(second, kind="stable")
+    first = len(sets) - int(second.sum())
     for k in range(first if across else len(sets) - 1):
         i, rest = order[k], order[first if across else k + 1 :]
         both = np.bitwise_count(bits[rest] & bits[i]).sum(axis=1, dtype="int64")
@@ -161,11 +163,15 @@ def verify(docs: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(rows: list[tuple]) -> list[tuple[int, int, int]]:
+        def result(unit: tuple[int, int] | None, rows: list[tuple]) -> list[tuple[int, int, int]]:
             if len(rows) < 2:
                 return []
+            low, high = divmod(unit[1], 2**31)
             ids, copies, block, sets = zip(*rows, strict=True)
-            links, root = compare(list(sets), np.array(copies), np.array(block), threshold)
+            across = low != high
+            if across and len(set(block)) < 2:
+                return []
+            links, root = compare(list(sets), np.array(copies), across & (np.array(block) == high), across, threshold)
             return [(ids[i], int(links[i]), ids[root[i]]) for i in np.flatnonzero(links)]
 
         unit, rows = None, []
@@ -174,11 +180,11 @@ def verify(docs: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
             keys = zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True)
             for (key, pair, doc_id, copies, block), words in zip(keys, _lists(batch.column(5)), strict=True):
                 if (key, pair) != unit:
-                    out += result(rows)
+                    out += result(unit, rows)
                     unit, rows = (key, pair), []
                 rows.append((doc_id, copies, block, shingles(words)))
             yield _links(out)
-        yield _links(result(rows))
+        yield _links(result(unit, rows))
 
     partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     # The ids grow with the corpus, so they are never broadcast.

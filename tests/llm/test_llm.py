@@ -160,6 +160,14 @@ def test_similar_documents_match_all_pairs(spark, odd_docs, no_docs, monkeypatch
     assert near_dup.similar_documents(no_docs).count() == 0 and near_dup.keep_one(odd_docs).columns == odd_docs.columns
 
 
+def test_links_count_once_when_blocks_are_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_dup, "BLOCK_WORDS", 60)  # so that a few near copies get more blocks than they can fill
+    texts = {10 * k + i: prose(200 + k, 150) + " end" * i for k in range(12) for i in range(3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    links = jaccard_links(texts)
+    assert {i: r.n_links for i, r in rows(near_dup.similar_documents(docs)).items()} == {i: sum(i in pair for pair in links) for i in texts}
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dup, "TILE", 16)
     draw = np.random.default_rng(6)
