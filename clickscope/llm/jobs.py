@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from clickscope.llm import bpe, chat, class_lm, embedding_dup, exact_dedup, near_dup, packing, privacy, toxicity
+from clickscope.llm import (
+    bpe, chat, class_lm, conversation_repair, embedding_dup, exact_dedup, language_id, lexical_search, near_dup, packing, privacy, toxicity
+)
 from clickscope.llm.common import read_table
+from clickscope.llm.lexical_search import BEST_DOCUMENTS_SQL as BEST_DOCUMENTS_SQL
 
 
 def _doc_hash() -> F.Column:
@@ -84,6 +87,37 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_doc_hash() % 5 == 0).alias("held_out"))
+    found = language_id.language(docs, language_id.fit(docs.where("NOT held_out")))
+    return docs.select("doc_id", "held_out", found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repair_digests(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Repair conversations (one row per turn); returns faults, edits and a digest for each of ``conv_ids``.
+
+    Conversations without any rows have no faults, no edits and the digest of an empty text.
+    """
+    reports, repaired = conversation_repair.repair(conversations)
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = conv_ids.select(F.col("conv_id").cast("long")).unionByName(reports, allowMissingColumns=True).unionByName(
+        conversation_repair.conversation_digests(repaired), allowMissingColumns=True
+    )
+    return every.groupBy("conv_id").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in numbers],
+        F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("sha256"), F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations (one row per turn) and read the result back, as counts and digests."""
     chats = chat.format_conversations(conversations)
