@@ -3,9 +3,12 @@
 Two bytes that stand side by side in no vocabulary token can't end up in one
 token, so every text may be cut between them.  Texts are cut where such a pair
 is also a certain boundary of the tokenizer's own pre-splitting: before white
-space.  The fragments, mostly words, are encoded independently and their ids
-concatenated, which gives exactly the ids of the whole text.  As most fragments
-recur, each worker keeps the ids of those it has seen.
+space.  The fragments are encoded independently and their ids concatenated, which
+gives exactly the ids of the whole text, in memory that doesn't grow with it.
+
+Fragments go to the faster of two encoders with the same vocabulary and the same
+result; its time grows with the square of a word's length, so fragments with a very
+long word go to the other.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ import functools
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,11 +28,11 @@ from clickscope.llm.common import text_or_empty
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPACE = b" \t\n\x0b\x0c\r"
-# Fragments whose ids a worker keeps; about 200 bytes each.  Expressions keep fewer, as a stage
-# with several of them runs several workers side by side.
-MAX_CACHED = 1_000_000
-MAX_CACHED_COLUMN = 250_000
-MAX_CACHED_BYTES = 64
+# The least distance of two cuts, and the word length from which on the slower encoder is the better one.
+FRAGMENT_BYTES = 16_384
+LONG_WORD_BYTES = 500
+# How byte-level tokenizers split a text before merging: contractions, letters, numbers, other signs, white space.
+PRE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -55,55 +57,53 @@ def token_bytes(path: str) -> list[bytes]:
     return [out.get(i, b"") for i in range(max(out) + 1)]
 
 
-def fragment_pattern(tokens: list[bytes]) -> re.Pattern[bytes]:
-    """Matches the pieces between forced boundaries before white space.
-
-    A byte that some token has directly before white space forces no boundary
-    there; the fragment then goes on.
-    """
-    joined = {t[i] for t in tokens for i in range(len(t) - 1) if t[i + 1] in SPACE and t[i] not in SPACE}
-    space = b"[" + re.escape(SPACE) + b"]"
-    other = b"[^" + re.escape(SPACE) + b"]"
-    go_on = b"(?:(?<=[" + b"".join(b"\\x%02x" % b for b in sorted(joined)) + b"])" + space + b"+" + other + b"*)*"
-    return re.compile(space + b"*" + other + b"+" + (go_on if joined else b"") + b"|" + space + b"+")
+def forced_boundary(tokens: list[bytes]) -> re.Pattern[bytes]:
+    """Matches before white space, but not after white space or a byte that some token has directly before it."""
+    joined = {t[i] for t in tokens for i in range(len(t) - 1) if t[i + 1] in SPACE}
+    return re.compile(b"(?<=[^%s])(?=[%s])" % (re.escape(SPACE + bytes(sorted(joined.difference(SPACE)))), re.escape(SPACE)))
 
 
 class FragmentEncoder:
     """Encodes whole texts; one per worker process."""
 
-    def __init__(self, path: str, max_cached: int = MAX_CACHED):
+    def __init__(self, path: str, fragment_bytes: int = FRAGMENT_BYTES, long_word_bytes: int = LONG_WORD_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.fragments = fragment_pattern(token_bytes(path)).findall
-        self.known: dict[bytes, bytes] = {}
-        self.max_cached = max_cached
-
-    def _learn(self, fragments: set[bytes]) -> dict[bytes, bytes]:
-        new = list(fragments)
-        found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-        return {f: array("I", e.ids).tobytes() for f, e in zip(new, found, strict=True)}
+        self.thorough = Tokenizer.from_file(path)
+        self.thorough.no_truncation()
+        self.thorough.no_padding()
+        tokens = token_bytes(path)
+        special = {t.content: i for i, t in self.thorough.get_added_tokens_decoder().items()}
+        ranks = {t: i for i, t in enumerate(tokens) if t and i not in special.values()}
+        self.fast = Encoding(os.path.basename(path), pat_str=PRE_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.boundary = forced_boundary(tokens)
+        self.long_word = re.compile(b"[^%s]{%d}" % (re.escape(SPACE), long_word_bytes))
+        self.fragment_bytes = fragment_bytes
+
+    def fragments(self, text: bytes) -> Iterator[bytes]:
+        start = 0
+        while start < len(text):
+            cut = self.boundary.search(text, start + self.fragment_bytes)
+            end = cut.start() if cut else len(text)
+            yield text[start:end]
+            start = end
+
+    def _encode(self, fragment: bytes) -> np.ndarray:
+        text = fragment.decode()
+        if self.long_word.search(fragment):
+            return np.array(self.thorough.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return self.fast.encode_to_numpy(text, allowed_special="all")
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text as unsigned 32-bit integers."""
-        parts = self.fragments(text)
-        known = self.known
-        if new := set(parts).difference(known):
-            if len(known) + len(new) > self.max_cached:
-                known.clear()
-                new = set(parts)
-            learned = self._learn(new)
-            known.update((f, ids) for f, ids in learned.items() if len(f) <= MAX_CACHED_BYTES)
-            return np.frombuffer(b"".join([known.get(f) or learned[f] for f in parts]), "<u4")
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+        return np.concatenate([np.empty(0, "<u4"), *map(self._encode, self.fragments(text))])
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str, max_cached: int = MAX_CACHED) -> FragmentEncoder:
-    return FragmentEncoder(path, max_cached)
+def encoder(path: str) -> FragmentEncoder:
+    return FragmentEncoder(path)
 
 
 @functools.lru_cache(maxsize=1)
@@ -116,7 +116,7 @@ def token_ids(text: str | Column, path: str) -> Column:
     """The token ids of each text, array<int>; null counts as empty and gives no ids."""
 
     def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(path, MAX_CACHED_COLUMN)
+        own = encoder(path)
         ids = [own.encode(t.as_py()) for t in texts.cast(pa.binary())]
         ends = np.cumsum([0, *map(len, ids)], dtype="int32")
         values = np.concatenate([np.empty(0, "<u4"), *ids]).view("int32")

@@ -68,7 +68,10 @@ def test_recipes_and_chunks_rebuild_every_text(odd_docs):
 def tokenizer():
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(bpe.tokenizer_path()), bpe.encoder(bpe.tokenizer_path()), bpe.decoder(bpe.tokenizer_path())
+    path = bpe.tokenizer_path()
+    # As in use; cut at every boundary; with most words taken for long ones.
+    encoders = [bpe.encoder(path), bpe.FragmentEncoder(path, fragment_bytes=1), bpe.FragmentEncoder(path, 1, long_word_bytes=4)]
+    return Tokenizer.from_file(path), encoders, bpe.decoder(path)
 
 
 PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "à", "é", "　", "\x1c", "\x85", "<|endoftext|>", "'s", "n't", "12", "!?", "東", "🙂", "word"])
@@ -77,9 +80,9 @@ PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "à", "é", "　", "\x1
 @settings(max_examples=400, deadline=None)
 @given(st.one_of(st.text(max_size=40), st.lists(PIECES, max_size=14).map("".join)))
 def test_fragments_give_the_ids_of_the_whole_text(tokenizer, text):
-    whole, encoder, decode = tokenizer
+    whole, encoders, decode = tokenizer
     ids = whole.encode(text, add_special_tokens=False).ids
-    assert encoder.encode(text.encode()).tolist() == ids
+    assert all(encoder.encode(text.encode()).tolist() == ids for encoder in encoders)
     assert decode(np.array(ids, "int32")) == whole.decode(ids, skip_special_tokens=False) == text
 
 
