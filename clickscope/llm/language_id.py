@@ -137,8 +137,12 @@ class LanguageModel:
 def _examples(docs: DataFrame) -> DataFrame:
     """family, lang, number (from 1, within the language) and text of at most ``MAX_EXAMPLES`` different texts a language."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("draw"))
+    # Only hashes up to a bound compete, about four times as many as are drawn, so that a language's rows needn't meet in one task.
+    share = F.least(F.lit(1.0), 4.0 * MAX_EXAMPLES / F.approx_count_distinct("draw"))
+    bounds = known.groupBy("lang").agg(((share - 0.5) * 2.0**64).cast("long").alias("bound"))
     order = Window.partitionBy("lang").orderBy("draw")
-    drawn = known.select("lang", "draw").distinct().withColumn("number", F.row_number().over(order)).where(F.col("number") <= MAX_EXAMPLES)
+    low = known.join(F.broadcast(bounds), "lang").where("draw <= bound")
+    drawn = low.select("lang", "draw").distinct().withColumn("number", F.row_number().over(order)).where(F.col("number") <= MAX_EXAMPLES)
     texts = known.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "number").agg(F.min("text").alias("text"))
     return settle(texts.select(family_of(F.col("lang")).alias("family"), "lang", "number", "text"), "examples")
 
