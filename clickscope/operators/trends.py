@@ -34,6 +34,29 @@ def sessions(clicks: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     ).drop("_session")
 
 
+def merged_sessions(intervals: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join each account's sessions, or single clicks, that lie at most ``gap`` seconds apart.
+
+    Columns: user_id, session_start, session_end, clicks and watch_time.
+    """
+    order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    since = F.timestamp_diff("SECOND", before, F.col("session_start"))
+    begun = intervals.withColumn("_new", F.coalesce((since > gap).cast("int"), F.lit(1)))
+    return begun.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("clicks").alias("clicks"), F.sum("watch_time").alias("watch_time"),
+    ).drop("_session")
+
+
+def watched_sessions(clicks: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions of :func:`merged_sessions` that clicks form.  Null durations add no watch time."""
+    moments = _timed(clicks).groupBy("user_id", F.col("datetime").alias("session_start")).agg(
+        F.count("*").alias("clicks"), F.coalesce(F.sum("duration"), F.lit(0.0)).alias("watch_time")
+    )
+    return merged_sessions(moments.withColumn("session_end", F.col("session_start")), gap)
+
+
 def session_summary(found: DataFrame) -> DataFrame:
     """Per account: clicks, sessions, and the mean and longest length in seconds."""
     length = F.timestamp_diff("SECOND", F.col("start"), F.col("end")).cast("double")

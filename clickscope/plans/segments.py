@@ -102,6 +102,26 @@ def choose_k(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_i
     )
 
 
+def choose_k_by_silhouette(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_iter: int = 50, out_dir: str | None = None
+) -> DataFrame:
+    """Mean silhouette of the k-means clusters for k = 2..9; the largest chooses k, the smallest k among equals.
+
+    Writes ``clusters`` (k, user_id, cluster and the point's scores) under ``out_dir``.
+    """
+    pts = written(points(spark, data_dir), "points")
+    ks = list(CHOOSE_K_RANGE)
+    seeds = [c for _, c in KM.kmeans_pp_seeds(pts, SCORES, max(ks), seed)]
+    fits = KM.lloyd(pts, SCORES, [seeds[:k] for k in ks], max_iter)
+    labels = F.array(*[F.struct(F.lit(k).alias("k"), KM.nearest(SCORES, f.centroids)[0].alias("cluster")) for k, f in zip(ks, fits)])
+    path = join_path(out_dir or new_run_dir(spark, "choose_k_by_silhouette"), "clusters")
+    pts.select("user_id", *SCORES, F.explode(labels).alias("label")).select("label.*", "user_id", *SCORES).write.partitionBy("k").parquet(path)
+    clusters = spark.read.parquet(path)
+    curve = [(k, EV.silhouette(clusters.where(F.col("k") == k), SCORES, seed=seed)) for k in ks]
+    best = max(curve, key=lambda row: (-2.0 if row[1] is None else row[1], -row[0]))[0]
+    return spark.createDataFrame([(k, s, k == best) for k, s in curve], "k int, silhouette double, chosen boolean")
+
+
 def cluster_wcss(spark: SparkSession, data_dir: str) -> DataFrame:
     n, k, w = EV.wcss(_labelled(points(spark, data_dir)), SCORES)
     return spark.createDataFrame([(n, k, w)], "n_points bigint, k int, wcss double")
@@ -279,6 +299,11 @@ def density_clusters(spark: SparkSession, data_dir: str, eps: float = 0.1, min_s
     return DC.density_clusters(points(spark, data_dir), SCORES, eps, min_samples)
 
 
+def density_hierarchy(spark: SparkSession, data_dir: str, min_samples: int = 5, max_eps: float = 0.1) -> DataFrame:
+    """How density clusters of the user points merge as the radius grows, so that any radius can be chosen afterwards."""
+    return DC.density_hierarchy(points(spark, data_dir), SCORES, max_eps, min_samples)
+
+
 def ward_linkage(spark: SparkSession, data_dir: str, n_micro: int = 500) -> DataFrame:
     from clickscope.operators.hierarchy import ward_linkage as ward
 

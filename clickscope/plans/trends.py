@@ -15,17 +15,21 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: int = T.SESSION_GAP_S
     return T.session_summary(written(T.sessions(inputs.clean_view_log(spark, data_dir), gap), "sessions"))
 
 
-USER_SESSIONS_SQL = f"""
-WITH {CLEAN_CLICKS_CTE},
+# Each timed click with the number of its session within the account.
+NUMBERED_CLICKS_CTE = f"""{CLEAN_CLICKS_CTE},
 gaps AS (
-  SELECT user_id, datetime, date_diff('second', lag(datetime) OVER w, datetime) AS since
+  SELECT user_id, datetime, duration, date_diff('second', lag(datetime) OVER w, datetime) AS since
   FROM clean WHERE user_id IS NOT NULL AND datetime IS NOT NULL
   WINDOW w AS (PARTITION BY user_id ORDER BY datetime)
 ),
 numbered AS (
   SELECT *, sum(CASE WHEN since IS NULL OR since > {T.SESSION_GAP_SECONDS} THEN 1 ELSE 0 END)
     OVER (PARTITION BY user_id ORDER BY datetime) AS session FROM gaps
-),
+)
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH {NUMBERED_CLICKS_CTE},
 lengths AS (
   SELECT user_id, count(*) AS clicks, date_diff('second', min(datetime), max(datetime)) AS length
   FROM numbered GROUP BY user_id, session

@@ -8,7 +8,9 @@ job does not use and push its filters into the scan.
 
 from __future__ import annotations
 
+import functools
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,18 +68,35 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def _files_by_header(spark: SparkSession, path: str, names: list[str]) -> list[str | list[str]]:
+    """The CSV files under ``path`` in groups with equal header lines; ``path`` itself if all have the same.
+
+    Headers are lines that name every column but the first, which the original export leaves unnamed.
+    """
+    cells = F.split(F.regexp_replace("value", '["\r\ufeff]', ""), ",")
+    lines = spark.read.text(path).select("value", "_metadata.file_path")
+    headers = lines.where(F.size(F.array_except(F.array(*map(F.lit, names[1:])), cells)) == 0)
+    if headers.select("value").distinct().count() < 2:
+        return [path]
+    # A path per file, as the reader needs them.
+    return [[unquote(f) for f in r.files] for r in headers.groupBy("value").agg(F.collect_set("file_path").alias("files")).collect()]
+
+
 def _read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # Columns are found by their header, in any order.  The original export
-        # leaves the id column's header empty, which Spark calls _c and its position.
-        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-        unnamed = [c for c in raw.columns if re.fullmatch(r"_c\d+", c)]
-        first = schema.fields[0].name
-        if first not in raw.columns and len(unnamed) == 1:
-            raw = raw.withColumnRenamed(unnamed[0], first)
-        return raw.select([F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        # Columns are found by their header, in any order, which may differ between files.  The original
+        # export leaves the id column's header empty, which Spark calls _c and its position.
+        tables = []
+        for files in _files_by_header(spark, path, schema.names):
+            raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(files)
+            unnamed = [c for c in raw.columns if re.fullmatch(r"_c\d+", c)]
+            first = schema.names[0]
+            if first not in raw.columns and len(unnamed) == 1:
+                raw = raw.withColumnRenamed(unnamed[0], first)
+            tables.append(raw.select([F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields]))
+        return functools.reduce(DataFrame.union, tables)
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -6,6 +6,7 @@ from clickscope.streaming.clicks import (
     ingest_stream,
     latest_rows,
     title_count_stream,
+    user_session_stream,
     user_watchtime_stream,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "ingest_stream",
     "latest_rows",
     "title_count_stream",
+    "user_session_stream",
     "user_watchtime_stream",
 ]

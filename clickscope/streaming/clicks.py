@@ -16,16 +16,19 @@ Every job follows the same pattern:
   them into the table's next version, which has one row per key.
 
 Jobs run with ``Trigger.AvailableNow``: they consume what has arrived and
-stop, and the next run resumes from the checkpoint.
+stop, and the next run resumes from the checkpoint.  Before any file has arrived
+their tables are empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscope.operators.clean import quarantined_clicks, type_clicks
 from clickscope.operators.features import user_features
+from clickscope.operators.trends import SESSION_GAP_SECONDS, merged_sessions, watched_sessions
 from clickscope.runtime import join_path
 from clickscope.sources import RAW_CLICK_SCHEMA
 
@@ -82,25 +85,35 @@ def _finished(spark: SparkSession, table: str, column: str) -> int | None:
 
 
 def latest_rows(batches: DataFrame, key: str) -> DataFrame:
-    """The newest row of each key across batches (the current state of an upserted table)."""
+    """The rows of each key's newest batch (the current state of an upserted table)."""
     w = Window.partitionBy(key).orderBy(F.col(BATCH_COLUMN).desc())
-    return batches.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", BATCH_COLUMN)
+    return batches.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1).drop("__rank", BATCH_COLUMN)
 
 
-def merge_changes(spark: SparkSession, table: str, key: str) -> str:
+def current_rows(spark: SparkSession, table: str, key: str, schema: T.StructType, before: int) -> DataFrame:
+    """``table`` as the batches before number ``before`` left it."""
+    known, newest = _finished(spark, table, VERSION_COLUMN), _finished(spark, table + CHANGES, BATCH_COLUMN)
+    rows = spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(-1))
+    if known is not None:
+        rows = spark.read.parquet(join_path(table, f"{VERSION_COLUMN}={known}")).withColumn(BATCH_COLUMN, F.lit(known))
+    if newest is not None:
+        changed = spark.read.parquet(table + CHANGES).where(F.col(BATCH_COLUMN) < before)
+        rows = rows.unionByName(changed if known is None else changed.where(F.col(BATCH_COLUMN) > known))
+    return latest_rows(rows, key)
+
+
+def merge_changes(spark: SparkSession, table: str, key: str, schema: T.StructType) -> str:
     """Merge the changes that came since ``table``'s last version into a new one; return its folder.
 
-    A version has one row per key and is numbered by the last batch it holds.
-    Readers of an older version keep it; without new batches none is written.
+    A version has the current rows of each key and is numbered by the last batch it
+    holds, -1 before the first.  Readers of an older version keep it; without new
+    batches none is written.
     """
-    known, newest = _finished(spark, table, VERSION_COLUMN), _finished(spark, table + CHANGES, BATCH_COLUMN)
+    newest = _finished(spark, table + CHANGES, BATCH_COLUMN)
+    newest = -1 if newest is None else newest
     path = join_path(table, f"{VERSION_COLUMN}={newest}")
-    if known != newest:
-        rows = spark.read.parquet(table + CHANGES)
-        if known is not None:
-            last = spark.read.parquet(join_path(table, f"{VERSION_COLUMN}={known}"))
-            rows = rows.where(F.col(BATCH_COLUMN) > known).unionByName(last.withColumn(BATCH_COLUMN, F.lit(known)))
-        latest_rows(rows, key).write.mode("overwrite").parquet(path)
+    if _finished(spark, table, VERSION_COLUMN) != newest:
+        current_rows(spark, table, key, schema, newest + 1).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -121,6 +134,8 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_
         batch.unpersist()
 
     _run(fresh.writeStream.foreachBatch(write), join_path(out_dir, "_checkpoint"))
+    if _finished(spark, clicks_table, BATCH_COLUMN) is None:
+        write(spark.createDataFrame([], RAW_CLICK_SCHEMA), -1)
     return clicks_table
 
 
@@ -139,7 +154,7 @@ def title_count_stream(spark: SparkSession, source: str, out_dir: str, max_files
         counts.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, table + CHANGES, i)),
         join_path(out_dir, "_checkpoint"),
     )
-    return merge_changes(spark, table, "title")
+    return merge_changes(spark, table, "title", counts.schema)
 
 
 def user_watchtime_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
@@ -166,7 +181,7 @@ def user_watchtime_stream(spark: SparkSession, source: str, out_dir: str, max_fi
         totals.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, table + CHANGES, i)),
         join_path(out_dir, "_checkpoint"),
     )
-    return merge_changes(spark, table, "user_id")
+    return merge_changes(spark, table, "user_id", totals.schema)
 
 
 def feature_upsert_stream(
@@ -195,4 +210,29 @@ def feature_upsert_stream(
         _write_batch(user_features(mine), features_table + CHANGES, batch_id)
 
     _run(fresh.writeStream.foreachBatch(write), join_path(out_dir, "_checkpoint"))
-    return merge_changes(spark, features_table, "user_id")
+    schema = user_features(type_clicks(spark.createDataFrame([], RAW_CLICK_SCHEMA))).schema
+    return merge_changes(spark, features_table, "user_id", schema)
+
+
+def user_session_stream(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, gap: int = SESSION_GAP_SECONDS
+) -> str:
+    """Keep the table of viewing sessions current as clicks arrive.  Returns its folder.
+
+    Sessions of a batch's clicks are merged with the known sessions of the same
+    accounts.  The result depends only on which clicks have come, so late ones may
+    lengthen, add or join sessions.  Past clicks are never read again.
+    """
+    _prefer_rocksdb(spark)
+    table = join_path(out_dir, "sessions")
+    fresh = click_stream(spark, source, max_files_per_trigger).dropDuplicates(["click_id"])
+    schema = watched_sessions(type_clicks(spark.createDataFrame([], RAW_CLICK_SCHEMA)), gap).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = watched_sessions(type_clicks(batch), gap).persist()
+        known = current_rows(spark, table, "user_id", schema, batch_id).join(new.select("user_id").distinct(), "user_id", "left_semi")
+        _write_batch(merged_sessions(new.unionByName(known), gap), table + CHANGES, batch_id)
+        new.unpersist()
+
+    _run(fresh.writeStream.foreachBatch(write), join_path(out_dir, "_checkpoint"))
+    return merge_changes(spark, table, "user_id", schema)

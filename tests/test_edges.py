@@ -43,6 +43,13 @@ def test_raw_log_with_an_unnamed_column_in_any_place(spark, tmp_path):
     assert (row.click_id, row.title, row.duration, row.genres, row.release_date) == (7, 'One, "two"', 1.5, "Drama, War", None)
 
 
+def test_raw_logs_with_different_column_orders_in_one_folder(spark, tmp_path):
+    (tmp_path / "a 1.csv").write_text(',datetime,duration,title,genres,release_date,movie_id,user_id\n1,t1,5.0,"x,\ny",g,r,m1,u1\n')
+    (tmp_path / "b.csv").write_text('user_id,movie_id,,"title",genres,release_date,duration,datetime\nu2,m2,2,z,g,r,6.5,t2\n')
+    got = {r.click_id: (r.datetime, r.duration, r.title, r.movie_id, r.user_id) for r in read_view_log(spark, str(tmp_path), fmt="csv").collect()}
+    assert got == {1: ("t1", 5.0, "x,\ny", "m1", "u1"), 2: ("t2", 6.5, "z", "m2", "u2")}
+
+
 def test_associations_without_rows(spark):
     none = spark.createDataFrame([], "a string, b string")
     assert tuple(stats.chi_square(none, "a", "b").first()) == (0, 0, 0, None)
