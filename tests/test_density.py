@@ -113,3 +113,39 @@ def test_silhouette_of_a_sample_compares_with_all_points(spark):
     outer = np.array([dist[i, own != own[i]].mean() for i in range(900)])
     assert whole == pytest.approx(((outer - inner) / np.maximum(inner, outer)).mean())
     assert evaluate.silhouette(labelled, COLS, sample_size=400) == pytest.approx(whole, rel=0.08)
+
+
+def _expected_hierarchy(points, max_eps, min_samples):
+    """Join core points by ever longer steps and note when each first meets a smaller one."""
+    dist = _distances(points)
+    core = np.sort(dist, axis=1)[:, min_samples - 1]
+    steps = np.maximum(dist, np.maximum(core[:, None], core[None]))
+    root, out = np.arange(len(points)), {}
+    for step in np.unique(steps[steps <= max_eps]):
+        for a, b in np.argwhere(steps == step):
+            low, high = sorted((root[a], root[b]))
+            root[root == high] = low
+        for i in np.flatnonzero((root < np.arange(len(points))) & (core <= step)):
+            out.setdefault(f"u{i:05d}", (step, f"u{root[i]:05d}"))
+    return [(f"u{i:05d}", c if c <= max_eps else None, *out.get(f"u{i:05d}", (None, None))) for i, c in enumerate(core)]
+
+
+@pytest.mark.parametrize("max_eps,min_samples", [(0.25, 3), (0.6, 5)])
+def test_density_hierarchy(spark, crowded, max_eps, min_samples):
+    order = np.random.default_rng(1).permutation(len(crowded))
+    df = _table(spark, crowded[order])
+    rows = density_clusters.density_hierarchy(df, COLS, max_eps, min_samples).orderBy("user_id").collect()
+    assert [tuple(r) for r in rows] == _expected_hierarchy(crowded[order], max_eps, min_samples)
+    # Cut at any radius, it gives the clusters of that radius.
+    eps, known = max_eps / 3, {r.user_id: r for r in rows}
+
+    def name(user):
+        row = known[user]
+        return name(row.link) if row.reachability is not None and row.reachability <= eps else user
+
+    cores = density_clusters.density_clusters(df, COLS, eps, min_samples).where("is_core").collect()
+    assert cores and all(name(r.user_id) == r.cluster_key for r in cores)
+
+
+def test_hierarchy_without_points(spark):
+    assert density_clusters.density_hierarchy(_table(spark, []), COLS, 0.1, 5).count() == 0
