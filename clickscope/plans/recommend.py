@@ -131,10 +131,15 @@ def recommend_titles_exact(spark: SparkSession, data_dir: str, n: int = 5) -> Da
     return R.recommend_titles(nb, R.top_titles_per_user(clicks), n)
 
 
+def _explained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean clicks, written once as every step reads them, and each account's recommendations with genres."""
+    clicks = written(inputs.clean_view_log(spark, data_dir), "clicks")
+    _, nb = _neighbors_of(clicks, inputs.target_users(spark, data_dir))
+    return clicks, R.explain_recommendations(R.recommend_titles(nb, R.top_titles_per_user(clicks)), clicks)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    sk, nb = _lsh_neighbors(spark, data_dir)
-    recs = R.recommend_titles(nb, R.top_titles_per_user(sk.clicks))
-    return R.explain_recommendations(recs, sk.clicks)
+    return _explained(spark, data_dir)[1]
 
 
 def recommend_for_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,13 +151,11 @@ def recommend_for_targets(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or new_run_dir(spark, "recommend_for_targets")
     requests = inputs.rec_targets(spark, data_dir)
-    sk, nb = _lsh_neighbors(spark, data_dir)
-    recs = R.recommend_titles(nb, R.top_titles_per_user(sk.clicks))
-    explained = R.explain_recommendations(recs, sk.clicks)
+    clicks, explained = _explained(spark, data_dir)
     table = requests.join(explained, "user_id").select("request_id", "user_id", "rank", "title", "genres")
     path = join_path(out_dir, "recommendations")
     table.write.mode("error").parquet(path)
-    known = sk.clicks.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    known = clicks.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     requests.join(known, "user_id", "left_anti").write.mode("error").parquet(
         join_path(out_dir, "unmatched_requests")
     )
