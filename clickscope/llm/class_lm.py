@@ -261,7 +261,8 @@ def score(docs: DataFrame) -> DataFrame:
     for ending_, n, k in groups:
         uses[HEAD + ending_], room[ending_] = n, n + k + 1
 
-    numbered = settle(to_units(texts, head), "units")
+    # Rows are told apart by a number of their own, as ids may come twice.
+    numbered = settle(to_units(texts, head).withColumn("row", F.monotonically_increasing_id()), "units")
     training = numbered.where("NOT held_out")
     own = classify(training, len(uses))
 
@@ -269,11 +270,13 @@ def score(docs: DataFrame) -> DataFrame:
         grid += np.bincount(own[before] * CLASSES + own[after], minlength=CLASSES**2).reshape(CLASSES, CLASSES).astype("int32")
 
     steps = _total(_sum_grids(training, (CLASSES, CLASSES), add_steps), (CLASSES, CLASSES))
-    # Class bigrams are interpolated with class frequencies; every unit has a little mass in its class.
+    # Class bigrams are interpolated with class frequencies; every unit in use has a little mass in its class.
     arrivals = (steps.sum(axis=0) + 1) / (steps.sum() + CLASSES)
     move = np.log10((steps + CLASSES * arrivals) / (steps.sum(axis=1, keepdims=True) + CLASSES))
-    mass = np.bincount(own, uses + 0.5, CLASSES)
-    emit = np.log10((uses + 0.5) / mass[own])
+    held = uses + 0.5
+    held[len(head) : HEAD] = 0  # places that no word takes in a small vocabulary
+    mass = np.bincount(own, held, CLASSES)
+    emit = np.log10(np.maximum(held, 0.5) / np.maximum(mass, 0.5)[own])
     emit[HEAD:] -= np.log10(room)
     base = np.log10((uses + 1) / (total + kinds + 1))
     base[HEAD:] = -np.log10(total + kinds + 1)
@@ -293,17 +296,18 @@ def score(docs: DataFrame) -> DataFrame:
             kinds_ = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             columns = [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 4, kinds_, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *columns], ["doc_id", "held_out", "n_tokens", "n_known", "base", "model"]
+                [batch.column(0), batch.column(1), batch.column(3), *columns],
+                ["doc_id", "held_out", "row", "n_tokens", "n_known", "base", "model"],
             )
 
-    rated = numbered.select("doc_id", "held_out", "units").mapInArrow(
-        rate, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double"
+    rated = numbered.select("doc_id", "held_out", "units", "row").mapInArrow(
+        rate, "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, model double"
     )
     # What the rare tokens' own counts add, the same to both models.
-    rare = numbered.select("doc_id", F.explode("rare").alias("token")).join(tail, "token")
-    added = rare.groupBy("doc_id").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1.0)).alias("more"))
+    rare = numbered.select("row", F.explode("rare").alias("token")).join(tail, "token")
+    added = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1.0)).alias("more"))
     more = F.coalesce("more", F.lit(0.0))
-    return rated.join(added, "doc_id", "left").select(
+    return rated.join(added, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("model") + more).alias("score"),
     )

@@ -333,3 +333,35 @@ def test_secret_scan_tells_keys_from_look_alikes(spark, no_docs):
 
 def test_tokenizer_folder_is_a_parameter():
     assert bpe.tokenizer_path("/models", "other.json") == os.path.join("/models", "other.json")
+
+
+def test_class_model_beats_word_frequencies_on_a_small_table(spark, sf_small):
+    held_out = jobs.score_documents(spark, sf_small).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held_out[0] > held_out[1]
+
+
+def test_class_model_scores_rows_with_one_id_apart(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "HEAD", 3)  # most words are rare ones, whose counts are joined
+    texts = [prose(5, 30), prose(6, 20), prose(5, 30)]
+    docs = spark.createDataFrame([(1, texts[0], False), (1, texts[1], False), (2, texts[2], False)], "doc_id long, text string, held_out boolean")
+    got = sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in class_lm.score(docs).collect())
+    assert [g[:2] for g in got] == [(21, 21), (31, 31), (31, 31)] and got[1] == got[2]
+
+
+# Documents made up for the test.
+def test_pipeline_keeps_one_clean_copy_and_no_private_data(spark, tmp_path):
+    import corpus_pipeline
+
+    toxic = [(i, prose(i, 60) + " vile scum idiots", 1) for i in range(1, 40)]
+    clean = [(i, prose(i, 60), 0) for i in range(100, 160)]
+    long = prose(900, 200)
+    other = [(200, clean[0][1]), (201, clean[0][1].replace(" ", "\n")), (202, long), (203, long + " coda"), (204, "Write to ann@mail.example today."), (205, None)]
+    docs = [(i, t, "en", "web", len(t or "")) for i, t, *_ in [*toxic, *clean, *other]]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, 1, t) for i, _, t in [*toxic[:-5], *clean[:-5]]]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {p.doc_id for s in packed for p in s.pieces} == {i for i, *_ in clean} | {202, 204, 205}
+    decode = bpe.decoder(bpe.tokenizer_path())
+    texts = "".join(decode(np.array(s.ids, "int32")) for s in packed)
+    assert "Write to " in texts and "ann@mail.example" not in texts and "vile" not in texts
