@@ -27,6 +27,7 @@ from clickscope.llm.components import LocalGroups, connected_components
 THRESHOLD = 0.98
 TILE = 2048
 STEP = 8
+PAIR_VALUES = 4_000_000
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -53,25 +54,30 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
     return np.linalg.eigh(second)[1][:, ::-1]
 
 
-def near_rows(x: np.ndarray, y: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (rows of x, rows of y) whose cosine is at least ``threshold``."""
-    ux, uy = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+def near_rows(x: np.ndarray, y: np.ndarray, axes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (rows of x, rows of y) whose cosine is at least ``threshold``, for some rows of x at a time.
+
+    However many pairs are close, a step holds at most about ``PAIR_VALUES`` numbers of them.
+    """
+    (nx, ux), (ny, uy) = ((n, v / n[:, None]) for v in (x, y) for n in [np.linalg.norm(v, axis=1)])
     zx, zy = ux @ axes, uy @ axes
     suffix_x, suffix_y = (np.sqrt(np.maximum(0, np.cumsum((z * z)[:, ::-1], axis=1)[:, ::-1])) for z in (zx, zy))
-    lead = min(STEP, zx.shape[1])
-    partial = zx[:, :lead] @ zy[:, :lead].T
-    rest = np.outer(suffix_x[:, lead], suffix_y[:, lead]) if lead < zx.shape[1] else 0
-    i, j = np.nonzero(partial + rest >= threshold - 1e-9)
-    sums = partial[i, j]
-    for at in range(lead, zx.shape[1], STEP):
-        to = at + STEP
-        sums = sums + np.einsum("ij,ij->i", zx[i, at:to], zy[j, at:to])
-        rest = suffix_x[i, to] * suffix_y[j, to] if to < zx.shape[1] else 0
-        on = sums + rest >= threshold - 1e-9
-        i, j, sums = i[on], j[on], sums[on]
-    exact = np.einsum("ij,ij->i", x[i], y[j]) / (np.linalg.norm(x[i], axis=1) * np.linalg.norm(y[j], axis=1))
-    on = exact >= threshold
-    return i[on], j[on]
+    dims = zx.shape[1]
+    lead, height = min(STEP, dims), max(1, PAIR_VALUES // (len(y) * dims))
+    for top in range(0, len(x), height):
+        here = slice(top, top + height)
+        partial = zx[here, :lead] @ zy[:, :lead].T
+        rest = np.outer(suffix_x[here, lead], suffix_y[:, lead]) if lead < dims else 0
+        i, j = np.nonzero(partial + rest >= threshold - 1e-9)
+        sums, i = partial[i, j], i + top
+        for at in range(lead, dims, STEP):
+            to = at + STEP
+            sums = sums + np.einsum("ij,ij->i", zx[i, at:to], zy[j, at:to])
+            rest = suffix_x[i, to] * suffix_y[j, to] if to < dims else 0
+            on = sums + rest >= threshold - 1e-9
+            i, j, sums = i[on], j[on], sums[on]
+        on = np.einsum("ij,ij->i", x[i], y[j]) / (nx[i] * ny[j]) >= threshold
+        yield i[on], j[on]
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -172,8 +178,7 @@ def _links_of(vectors: DataFrame, dims: int, threshold: float) -> DataFrame:
             inner = rows.column("inner")[0].as_py()
             right = left if inner else np.flatnonzero(~first)
             links, groups = np.zeros(len(ids), "int64"), LocalGroups(len(ids))
-            if len(right):
-                i, j = near_rows(x[left], x[right], axes, threshold)
+            for i, j in near_rows(x[left], x[right], axes, threshold) if len(right) else ():
                 i, j = left[i], right[j]
                 i, j = i[i != j], j[i != j]
                 np.add.at(links, i, copies[j])
