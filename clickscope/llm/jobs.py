@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import zlib
 
 import numpy as np
@@ -30,10 +31,18 @@ def _piece_checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *pa.compute.list_value_length(lengths).to_numpy()]), pa.int32()), sums)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key from the setting ``clickscope.surrogate.key``.
+
+    Without it, a new random key: surrogates then hold for this run only.
+    """
+    return spark.conf.get("clickscope.surrogate.key", None) or secrets.token_hex(32)
+
+
 def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates: doc_id, n_replaced, text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return privacy.with_surrogates(docs).select("doc_id", "n_replaced", "text")
+    return privacy.with_surrogates(docs, surrogate_key(spark)).select("doc_id", "n_replaced", "text")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.llm import bpe, exact_dedup, near_dup, packing, privacy, toxicity
 from clickscope.llm.common import read_table, settle
+from clickscope.llm.jobs import surrogate_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return privacy.with_surrogates(docs).select(*docs.columns)
+    return privacy.with_surrogates(docs, surrogate_key(spark)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import json
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -188,6 +189,16 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     assert embedding_dup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_close_tiles_stay_within_memory():
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=64) + draw.normal(size=(2048, 64)) * 0.01
+    tracemalloc.start()
+    found = sum(len(i) for i, _ in embedding_dup.near_rows(x, x, np.eye(64), 0.98))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2048 * 2048 and peak < 200e6
+
+
 def test_class_model_counts_and_beats_word_frequencies(spark, no_docs):
     left, right = WORDS[:8], WORDS[8:]  # invented texts in which the two halves of the vocabulary take turns
     draw = np.random.default_rng(8)
@@ -279,6 +290,26 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert again[1] == one != other[1]
 
 
+def test_names_keep_coreference_and_gender(spark):
+    # Invented people and numbers.
+    said = "Priya Patel and Kevin Brown met Maria Keller. Mrs Keller paid John F. van der Berg; Keller and Berg left. Brownies stayed."
+    phones = "(212) 555-0147 or +1 (212) 555-0147, +1 212 555 0147"
+    data = [(1, said), (2, phones), (3, "Ольга Иванова и Сергей Иванов"), (4, "The River Keller flows"), (None, said), (6, "Maria Keller " * 20_000)]
+    docs = spark.createDataFrame([(*d, "x") for d in data], "doc_id long, text string, n_replaced string")
+    got = {r.doc_id: r for r in privacy.with_surrogates(docs, "k").collect()}
+    people = re.fullmatch(
+        r"(\w+) (\w+) and (\w+) (\w+) met (\w+) (\w+)\. Mrs (\w+) paid (\w+) (\w)\. van der (\w+); (\w+) and (\w+) left\. Brownies stayed\.", got[1].text)
+    assert people and not {"Priya", "Patel", "Kevin", "Brown", "Maria", "Keller", "John", "F", "Berg"} & set(people.groups())
+    assert people[6] == people[7] == people[11] and people[10] == people[12] and len({people[k] for k in (2, 4, 6, 10)}) == 4
+    assert people[1] in privacy.GIVEN_NAMES["latin", "female"].split() and people[3] in privacy.GIVEN_NAMES["latin", "male"].split()
+    a, b, c = re.fullmatch(r"(.{14}) or \+1 (.{14}), \+1 (.{12})", got[2].text).groups()
+    assert a == b != "(212) 555-0147" and re.sub(r"\D", "", a) == re.sub(r"\D", "", c)
+    woman, man = re.fullmatch(r"\w+ (\w+)а и \w+ (\w+)", got[3].text).groups()
+    assert woman == man != "Иванов" and got[4].text == data[3][1] and got[None].text == got[1].text
+    assert got[6].n_replaced == 20_000 and got[6].text == f"{people[5]} {people[6]} " * 20_000
+    assert privacy.with_surrogates(docs.limit(0), "k").count() == 0
+
+
 def test_surrogates_are_distinct(spark):
     numbers = spark.range(3000).select(F.format_string("10.%d.%d.1", F.expr("id div 250"), F.col("id") % 250).alias("entity"))
     found = privacy.surrogates(numbers, "k").join(numbers.withColumnRenamed("entity", "surrogate"), "surrogate", "left_anti")
