@@ -1,10 +1,13 @@
 """Jaccard similarity join of documents over shingles of five words, by a MinHash LSH forest.
 
-Each tree of the forest orders the documents by a sequence of minhashes; texts
-that share a prefix are candidates.  Starting from the full depth, prefixes are
-shortened until a pair exactly at the threshold shares one in at least one tree
-with the target probability.  Candidates form clusters, and inside each cluster
-every pair is verified exactly on its shingle sets.
+Each tree of the forest is a prefix trie: the documents' signatures, strings of
+minhashes, in sorted order over the whole cluster.  Texts that share a prefix lie
+beside each other and are candidates.  Starting from whole signatures, prefixes
+are shortened level by level until a pair exactly at the threshold shares one in
+at least one tree with the target probability; more similar pairs are found more
+surely, so no measure of the data could ask for shorter ones.  The same signatures
+serve any threshold.  Candidates form clusters, and inside each cluster every pair
+is verified exactly on its shingle sets.
 
 Texts with equal shingle sets are joined first and compared once.  Clusters of
 any size are compared in blocks: a task holds two blocks and returns only counts
@@ -26,13 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickscope.llm.common import SLOTS, join_hot, settle, text_or_empty
+from clickscope.llm.common import join_hot, settle, text_or_empty
 from clickscope.llm.components import LocalGroups, connected_components
 
 SHINGLE = 5
 THRESHOLD = 0.8
 TREES = 20
-MAX_DEPTH = 12
+MAX_DEPTH = 8
 RECALL = 0.995
 BLOCK_ROWS = 2000
 BLOCK_WORDS = 400_000
@@ -71,14 +74,16 @@ def _lists(column: pa.Array) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
 
 
-def signatures(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id, same (equal for equal shingle sets; null without words), n_words and one prefix hash for each tree."""
-    depth = prefix_depth(threshold)
+def signatures(docs: DataFrame) -> DataFrame:
+    """doc_id, same (equal for equal shingle sets; null without words), n_words and trees.
+
+    ``trees`` has a string for each tree: its number in one byte, then two bytes of each minhash.
+    """
     draw = np.random.default_rng(7)
-    factors = draw.integers(1, 2**32, TREES * depth, "uint32") | np.uint32(1)
-    shifts = draw.integers(0, 2**32, TREES * depth, "uint32")
+    factors = draw.integers(1, 2**32, TREES * MAX_DEPTH, "uint32") | np.uint32(1)
+    shifts = draw.integers(0, 2**32, TREES * MAX_DEPTH, "uint32")
 
-    def prefixes(own: np.ndarray) -> np.ndarray:
+    def strings(own: np.ndarray) -> list[bytes]:
         short = (own >> np.uint64(32)).astype("uint32") ^ own.astype("uint32")
         least = np.full(len(factors), 2**32 - 1, "uint32")
         for at in range(0, len(short), 4096):  # long texts in steps, for bounded memory
@@ -87,11 +92,9 @@ def signatures(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             mixed += shifts[:, None]
             mixed *= np.uint32(0x85EBCA6B)
             np.minimum(least, mixed.min(axis=1), out=least)
-        key = np.zeros(TREES, "uint64")
-        for level in least.reshape(TREES, depth).T:
-            key = (key ^ level) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(31)
-        return key.view("int64")
+        least ^= least >> np.uint32(16)
+        levels = least.astype(">u2").reshape(TREES, MAX_DEPTH)
+        return [bytes([tree]) + own.tobytes() for tree, own in enumerate(levels)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,29 +103,54 @@ def signatures(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 own = shingles(words)
                 sizes.append(len(words))
                 same.append(hashlib.blake2b(own, digest_size=16).digest() if len(own) else None)
-                trees.append(prefixes(own) if len(own) else None)
+                trees.append(strings(own) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()), pa.array(trees, pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()), pa.array(trees, pa.list_(pa.binary()))],
                 ["doc_id", "same", "n_words", "trees"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, same binary, n_words long, trees array<long>")
+    return docs.mapInArrow(sign, "doc_id long, same binary, n_words long, trees array<binary>")
 
 
-def candidate_edges(signed: DataFrame) -> DataFrame:
-    """Links between documents that share a prefix in some tree, as few as connect them.
+def candidate_edges(signed: DataFrame, depth: int) -> DataFrame:
+    """Links between documents that share a prefix of ``depth`` minhashes in some tree, as few as connect them.
 
-    Each document points to the lowest id of its bucket's slot, and each slot's
-    lowest id to the bucket's, so no task needs a whole bucket.
+    The tries are sorted over all tasks, ids included, so a prefix of very many
+    documents spans several tasks.  Each task links its documents to the first one
+    with their prefix; its first and last rows then tell which prefixes go on in the next.
     """
-    rows = signed.select("doc_id", F.posexplode("trees").alias("tree", "prefix")).select(
-        "doc_id", F.xxhash64("tree", "prefix").alias("bucket"), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
-    )
-    inner = rows.withColumn("low", F.min("doc_id").over(Window.partitionBy("bucket", "slot")))
-    inner = inner.where("doc_id <> low").select("doc_id", "low")
-    slots = rows.groupBy("bucket", "slot").agg(F.min("doc_id").alias("doc_id"))
-    outer = slots.withColumn("low", F.min("doc_id").over(Window.partitionBy("bucket")))
-    return inner.union(outer.where("doc_id <> low").select("doc_id", "low")).distinct()
+    width = 1 + 2 * depth
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, head = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, ids = batch.column(0), batch.column(1).to_numpy()
+            prefixes = np.array([k[:width] for k in keys.to_pylist()], object)
+            starts = np.append(prefixes[0] != last, prefixes[1:] != prefixes[:-1])
+            heads = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
+            if not starts[0]:
+                until = starts.argmax() if starts.any() else len(ids)
+                heads[:until] = head
+            on = heads != ids
+            if last is None:
+                yield ends(prefixes[0], ids[0], keys[0].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[on]), pa.array(heads[on]), pa.nulls(on.sum(), pa.binary()), pa.nulls(on.sum(), pa.binary())], names)
+            last, head, end = prefixes[-1], heads[-1], (prefixes[-1], ids[-1], keys[-1].as_py())
+        if last is not None:
+            yield ends(*end)
+
+    def ends(prefix: bytes, doc_id: int, key: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([doc_id]), pa.nulls(1, pa.int64()), pa.array([prefix]), pa.array([key])], names)
+
+    names = ["doc_id", "low", "prefix", "key"]
+    trie = signed.select(F.explode("trees").alias("key"), "doc_id").repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    found = settle(trie.mapInArrow(link, "doc_id long, low long, prefix binary, key binary"), "tries")
+    # Two rows of each task.
+    before = F.lag("doc_id").over(Window.partitionBy("prefix").orderBy("key", "doc_id"))
+    across = found.where("prefix IS NOT NULL").select("doc_id", before.alias("low")).where("doc_id <> low")
+    return found.where("prefix IS NULL").select("doc_id", "low").union(across).distinct()
 
 
 def compare(
@@ -213,13 +241,13 @@ def similar_documents(
     and not null; rows without one are left out.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    signed = settle(signatures(texts.select("doc_id", word_hashes("text")), threshold), "signatures")
+    signed = settle(signatures(texts.select("doc_id", word_hashes("text"))), "signatures")
     worded = signed.where("same IS NOT NULL")
     sets = worded.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     members = settle(join_hot(worded, sets, "same", "doc_id"), "members")
     firsts = members.where("doc_id = first")
 
-    clusters = settle(connected_components(candidate_edges(firsts)), "clusters")
+    clusters = settle(connected_components(candidate_edges(firsts, prefix_depth(threshold))), "clusters")
     rows = clusters.withColumnRenamed("node", "doc_id").join(firsts.select("doc_id", "copies", "n_words"), "doc_id")
     rows = settle(rows, "rows")
     blocks = rows.groupBy("component").agg(

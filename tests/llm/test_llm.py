@@ -164,6 +164,29 @@ def test_similar_documents_match_all_pairs(spark, odd_docs, no_docs, monkeypatch
     assert near_dup.similar_documents(no_docs).count() == 0 and near_dup.keep_one(odd_docs).columns == odd_docs.columns
 
 
+def test_tries_connect_all_that_share_a_prefix(spark):
+    draw = np.random.default_rng(11)
+    keys = {i: [bytes([t, *draw.integers(0, 2, 16)]) for t in range(3)] for i in range(300)}
+    keys |= {1000 + i: [bytes(17)] for i in range(500)}  # one string of very many documents
+    signed = spark.createDataFrame([(i, [bytearray(k) for k in own]) for i, own in keys.items()], "doc_id long, trees array<binary>")
+    for depth in (8, 4, 2):
+        first, want = {}, []
+        for i, own in sorted(keys.items()):
+            want += [(first.setdefault(k[: 1 + 2 * depth], i), i) for k in own]
+        edges = [(r.doc_id, r.low) for r in near_dup.candidate_edges(signed, depth).collect()]
+        assert components(keys, edges) == components(keys, want)
+
+
+def test_forest_finds_pairs_near_the_threshold(spark):
+    texts = {}
+    for k in range(400):  # pairs with a similarity just above 0.8
+        words = prose(5000 + k, 260).split()
+        texts[2 * k], texts[2 * k + 1] = " ".join(words), " ".join([*words[:-26], *prose(9000 + k, 26).split()])
+    links = [(2 * k, 2 * k + 1) for k in range(400) if jaccard_links({i: texts[i] for i in (2 * k, 2 * k + 1)})]
+    got = rows(near_dup.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert len(links) > 300 and sum(got[b].class_id == a for a, b in links) >= 0.98 * len(links)
+
+
 def test_links_count_once_when_blocks_are_empty(spark, monkeypatch):
     monkeypatch.setattr(near_dup, "BLOCK_WORDS", 60)  # so that a few near copies get more blocks than they can fill
     texts = {10 * k + i: prose(200 + k, 150) + " end" * i for k in range(12) for i in range(3)}
