@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import recommend as R
 from clickscope.operators import similarity as M
+from clickscope.operators import taste
 from clickscope.operators.clean import explode_genres as explode_click_genres
 from clickscope.plans import inputs
 from clickscope.plans.clean_sql import CLEAN_CLICKS_CTE
@@ -49,6 +50,16 @@ def build_genre_sketch(clicks: DataFrame, n_bands: int = 6, compat: bool = False
     return GenreSketch(clicks, vocab, vocab_size, matrix, sigs, buckets)
 
 
+def recommend_by_taste(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Up to ``n`` unseen titles for every account, by a liking learned from the clicks of all accounts."""
+    return taste.recommend_by_taste(inputs.clean_view_log(spark, data_dir), n)
+
+
+def taste_backtest(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """How many titles recommended by taste are clicked later, beside the most clicked titles."""
+    return taste.taste_backtest(inputs.clean_view_log(spark, data_dir), BACKTEST_CUTOFF, n)
+
+
 def top_titles_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return R.top_titles_per_user(inputs.clean_view_log(spark, data_dir), k)
 
