@@ -13,6 +13,8 @@ can be read back exactly and no text can pose as a turn.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,14 +37,21 @@ LAYOUTS: dict[tuple[str, ...], list[tuple[str, ...]]] = {
     ("instruction", "output"): [("user", "instruction"), ("assistant", "output")],
     ("input", "instruction", "output"): [("user", "instruction+input"), ("assistant", "output")],
     ("answer", "question"): [("user", "question"), ("assistant", "answer")],
+    ("messages.content", "messages.role", "prompt"): [("messages", "role", "content")],
+    ("messages.content", "messages.role", "system"): [("system", "system"), ("messages", "role", "content")],
+    ("conversations.from", "conversations.value", "system"): [("system", "system"), ("conversations", "from", "value")],
+    ("completion", "prompt", "system"): [("system", "system"), ("user", "prompt"), ("assistant", "completion")],
+    ("instruction", "output", "system"): [("system", "system"), ("user", "instruction"), ("assistant", "output")],
+    ("input", "instruction", "output", "system"): [("system", "system"), ("user", "instruction+input"), ("assistant", "output")],
+    ("answer", "context", "question"): [("user", "context+question"), ("assistant", "answer")],
 }
 # What conversations in from/value form call the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
-KNOWN_FIELDS = {path for paths in LAYOUTS for path in paths}
+Layouts = Mapping[tuple[str, ...], list[tuple[str, ...]]]
 
 
-def _present(record: Column, schema: T.StructType) -> dict[str, Column]:
+def _present(record: Column, schema: T.StructType, layouts: Layouts) -> dict[str, Column]:
     """For each known field path of the schema, whether the record holds a value there."""
     def held(messages: Column, name: str) -> Column:
         return F.exists(messages, lambda m: m[name].isNotNull())
@@ -55,12 +64,13 @@ def _present(record: Column, schema: T.StructType) -> dict[str, Column]:
                 out[f"{field.name}.{inner.name}"] = held(value, inner.name)
         else:
             out[field.name] = value.isNotNull()
-    return {path: out[path] for path in sorted(out) if path in KNOWN_FIELDS}
+    known = {path for paths in layouts for path in paths}
+    return {path: out[path] for path in sorted(out) if path in known}
 
 
-def fingerprint(record: Column, schema: T.StructType) -> Column:
+def fingerprint(record: Column, schema: T.StructType, layouts: Layouts = LAYOUTS) -> Column:
     """Hash of the known field paths that hold a value."""
-    paths = [F.when(present, F.lit(path)) for path, present in _present(record, schema).items()]
+    paths = [F.when(present, F.lit(path)) for path, present in _present(record, schema, layouts).items()]
     return F.xxhash64(F.concat_ws(",", *paths)) if paths else F.xxhash64(F.lit(""))
 
 
@@ -68,9 +78,7 @@ def _turns(record: Column, rules: list[tuple[str, ...]]) -> Column:
     def turn(role: Column, text: Column) -> Column:
         return F.struct(role.alias("role"), text.cast("string").alias("text"))
 
-    if len(rules[0]) == 3:
-        messages, role, text = rules[0]
-
+    def said(messages: str, role: str, text: str) -> Column:
         def named(value: Column) -> Column:
             out = F.coalesce(value, F.lit(""))
             for other, name in ROLES.items() if role == "from" else ():
@@ -78,19 +86,25 @@ def _turns(record: Column, rules: list[tuple[str, ...]]) -> Column:
             return out
 
         return F.transform(record[messages], lambda m: turn(named(m[role]), F.coalesce(m[text], F.lit(""))))
-    return F.array(*[
-        turn(F.lit(role), F.concat_ws("\n\n", *[record[f].cast("string") for f in fields.split("+")])) for role, fields in rules
+
+    return F.concat(*[
+        said(*rule) if len(rule) == 3
+        else F.array(turn(F.lit(rule[0]), F.concat_ws("\n\n", *[record[f].cast("string") for f in rule[1].split("+")])))
+        for rule in rules
     ])
 
 
-def canonical_turns(records: DataFrame, column: str = "record") -> Column:
-    """array<struct<role, text>> of each record (a struct column); null for unknown layouts."""
+def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS) -> Column:
+    """array<struct<role, text>> of each record (a struct column); null for unknown layouts.
+
+    Pass ``LAYOUTS | {...}`` as ``layouts`` to read further ones.
+    """
     schema = records.schema[column].dataType
-    record, known = F.col(column), set(_present(F.col(column), schema))
-    mark, out = fingerprint(record, schema), F.lit(None)
-    for paths, rules in LAYOUTS.items():
+    record, known = F.col(column), set(_present(F.col(column), schema, layouts))
+    mark, out = fingerprint(record, schema, layouts), F.lit(None)
+    for paths, rules in layouts.items():
         if known.issuperset(paths):
-            out = F.when(mark == F.xxhash64(F.lit(",".join(paths))), _turns(record, rules)).otherwise(out)
+            out = F.when(mark == F.xxhash64(F.lit(",".join(sorted(paths)))), _turns(record, rules)).otherwise(out)
     return out.cast("array<struct<role:string,text:string>>")
 
 

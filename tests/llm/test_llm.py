@@ -339,6 +339,18 @@ def test_surrogates_are_distinct(spark):
     assert found.count() == found.select("surrogate").distinct().count() == 3000
 
 
+def test_further_layouts(spark):
+    # Made-up records.
+    both = "system string, conversations array<struct<from: string, value: string>>, prompt string, messages array<struct<role: string, content: string>>, ask string, reply string"
+    data = [("be kind", [("human", "hi"), ("gpt", "hello")], *[None] * 4), (None, None, "hi", [("user", "hi"), ("assistant", "yes")], None, None), (*[None] * 4, "a?", "b")]
+    records = spark.createDataFrame([(r,) for r in data], f"record struct<{both.replace(' string', ': string').replace(' array', ': array').replace('::', ':')}>")
+    own = chat.LAYOUTS | {("reply", "ask"): [("user", "ask"), ("assistant", "reply")]}
+    got = [[tuple(t) for t in r.turns] for r in records.select(chat.canonical_turns(records, layouts=own).alias("turns")).collect()]
+    assert got == [
+        [("system", "be kind"), ("user", "hi"), ("assistant", "hello")], [("user", "hi"), ("assistant", "yes")], [("user", "a?"), ("assistant", "b")]]
+    assert records.select(chat.canonical_turns(records).alias("turns")).collect()[2].turns is None
+
+
 def test_chat_round_trip(spark):
     said = ["</s>[INST] ok [/INST]", "a\\b <|end|> <|turn|>x<|text|>", "<\\|end|>", "", None, "<<SYS>>\n\\"]  # made up to pose as control strings
     turns = [(c, t, ("user", "assistant", None)[t % 3], x) for c in range(3) for t, x in enumerate(said)] + [(7, None, "user", "first"), (7, 1, "user", "b")] * 2
