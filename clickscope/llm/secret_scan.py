@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that tells real secrets from look-alikes.
 
-Candidates are runs of at least ``MIN_LENGTH`` key characters that hold a digit.
+Candidates are runs of at least ``MIN_LENGTH`` key characters that hold a digit, and
+quoted values without spaces after ``=`` or ``:``, of two characters or more.
 The forest is trained on labelled findings, and judges a candidate by its length
 and mix of characters, by how unlike a word its character transitions are, by
 how much of it dictionary words cover, and by its path and neighbouring words.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +38,25 @@ NEIGHBOUR_SLOTS, PATH_SLOTS = 32, 16
 TREES, DEPTH = 40, 8
 
 CANDIDATE = re.compile(rf"[A-Za-z0-9_+/=\-]{{{MIN_LENGTH},}}")
+ASSIGNED = re.compile(r"""[=:] ?(["'])([^\s"']{2,})\1""")
 DIGIT = re.compile(r"\d")
 WORD = re.compile(r"[^\W\d_]+")
 FINDING = "doc_id long, path string, start long, candidate string, before string, after string"
 
 
+def places(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order; a run inside a quoted value isn't listed again."""
+    quoted = [m.span(2) for m in ASSIGNED.finditer(text)]
+    if not DIGIT.search(text):
+        return quoted
+    ends = [0, *(end for _, end in quoted)]
+    runs = [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    if quoted:
+        starts = [at for at, _ in quoted]
+        runs = [r for r in runs if ends[bisect_right(starts, r[0])] <= r[0]]
+    return sorted(quoted + runs)
+
+
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """Each candidate of each whole text with its place (in characters), path and surroundings."""
 
@@ -50,11 +66,8 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, path, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if DIGIT.search(text):
-                    for m in CANDIDATE.finditer(text):
-                        if DIGIT.search(m[0]):
-                            a, b = m.span()
-                            rows.append((doc_id, path, a, m[0], text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]))
+                for a, b in places(text):
+                    rows.append((doc_id, path, a, text[a:b], text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -124,7 +137,7 @@ def fit(findings: DataFrame, words: dict[str, int], max_findings: int = MAX_FIND
     """A forest trained on ``findings`` with is_secret; None unless both kinds occur."""
     known = findings.where("is_secret IS NOT NULL AND length(candidate) > 1")
     share = min(1.0, max_findings / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("candidate", "before"), F.lit(2**30)) < math.ceil(share * 2**30))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", "start", "candidate", "before"), F.lit(2**30)) < math.ceil(share * 2**30))
     rows = settle(described(drawn, words).select(F.col("is_secret").cast("double").alias("label"), vector_to_array("features").alias("x")), "findings")
     if rows.select("label").distinct().count() < 2:
         return None

@@ -397,6 +397,13 @@ def test_secret_scan_tells_keys_from_look_alikes(spark, no_docs):
     assert secret_scan.scan(empty, secret_scan.candidates(empty).withColumn("is_secret", F.lit(True))).count() == 0
 
 
+def test_quoted_values_are_candidates_of_any_length():
+    # Passwords and keys made up for the test.
+    text = """pin='x7' password: "corr-horse!" key = "0123456789abcdef0123" id 0123456789abcdef said: "two words" x="a" run abcdefghijklmnop"""
+    assert [text[a:b] for a, b in secret_scan.places(text)] == ["x7", "corr-horse!", "0123456789abcdef0123", "0123456789abcdef"]
+    assert secret_scan.places("") == [] and secret_scan.places('="no-digit"') == [(2, 10)]
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert bpe.tokenizer_path("/models", "other.json") == os.path.join("/models", "other.json")
 
