@@ -21,6 +21,7 @@ from clickscope.operators.exam import best_exam_scores
 from clickscope.operators.hierarchy import ward_merges
 from clickscope.operators.recommend import common_titles, recommend_titles
 from clickscope.operators.similarity import minhash_signatures
+from clickscope.plans import recommend
 from clickscope.sources import RAW_CLICK_SCHEMA, read_csv_table, write_csv_table
 
 
@@ -285,3 +286,10 @@ def test_clean_clicks_rules(spark):
     assert rows[2]["datetime"] is None and rows[2]["genres"] is None and str(rows[2]["release_date"]) == "2009-12-31"
     assert str(rows[3]["datetime"]) == "2021-03-01 07:05:09" and rows[3]["genres"] == ["Drama,Comedy"]
     assert rows[3]["release_date"] is None and rows[3]["duration"] == -1.0
+
+
+@pytest.mark.parametrize("job", ["similar_users"])
+def test_small_files_do_not_lead_to_broadcasts_of_large_tables(spark, sf_small, job):
+    # Genre sets compress so well that Spark would broadcast what is made of them at any number of accounts.
+    plan = getattr(recommend, job)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
