@@ -288,7 +288,7 @@ def test_clean_clicks_rules(spark):
     assert rows[3]["release_date"] is None and rows[3]["duration"] == -1.0
 
 
-@pytest.mark.parametrize("job", ["similar_users", "common_titles"])
+@pytest.mark.parametrize("job", ["similar_users", "common_titles", "recommend_titles"])
 def test_small_files_do_not_lead_to_broadcasts_of_large_tables(spark, sf_small, job):
     # Genre sets compress so well that Spark would broadcast what is made of them at any number of accounts.
     plan = getattr(recommend, job)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
