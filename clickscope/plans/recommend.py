@@ -163,7 +163,7 @@ def recommend_for_targets(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or new_run_dir(spark, "recommend_for_targets")
     requests = inputs.rec_targets(spark, data_dir)
     clicks, explained = _explained(spark, data_dir)
-    table = requests.join(explained, "user_id").select("request_id", "user_id", "rank", "title", "genres")
+    table = requests.join(explained.hint("merge"), "user_id").select("request_id", "user_id", "rank", "title", "genres")
     path = join_path(out_dir, "recommendations")
     table.write.mode("error").parquet(path)
     known = clicks.select("user_id").where(F.col("user_id").isNotNull()).distinct()
