@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from clickscope.operators.density import estimate_bandwidth
 from clickscope.operators.exam import best_exam_scores
 from clickscope.operators.hierarchy import ward_merges
 from clickscope.operators.recommend import common_titles, recommend_titles
-from clickscope.operators.similarity import minhash_signatures
+from clickscope.operators.similarity import _best_of_blocks, minhash_signatures
 from clickscope.plans import recommend
 from clickscope.sources import RAW_CLICK_SCHEMA, read_csv_table, write_csv_table
 
@@ -293,3 +294,16 @@ def test_small_files_do_not_lead_to_broadcasts_of_large_tables(spark, sf_small,
     # Genre sets compress so well that Spark would broadcast what is made of them at any number of accounts.
     plan = getattr(recommend, job)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_comparing_blocks_returns_only_the_best_accounts_of_each_set():
+    rng = random.Random(5)
+    sets = [sorted(rng.sample(range(130), rng.randint(1, 6))) for _ in range(80)]
+    members = [sorted(f"u{rng.randrange(10**6):06}" for _ in range(3)) for _ in sets]
+    right = pd.DataFrame({"genre_idx": map(np.array, sets), "members": members})
+    got = _best_of_blocks(3)(right[["genre_idx"]].head(20), right)
+    want = []
+    for own in map(set, sets[:20]):
+        alike = [(-len(own & set(s)) / len(own | set(s)), m) for s, ids in zip(sets, members) for m in ids if own & set(s)]
+        want += [(sorted(own), -negative, m) for negative, m in sorted(alike)[:3]]
+    assert [(list(r.genre_idx), r.similarity, r.neighbor_id) for r in got.itertuples()] == want
