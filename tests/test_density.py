@@ -149,3 +149,11 @@ def test_density_hierarchy(spark, crowded, max_eps, min_samples):
 
 def test_hierarchy_without_points(spark):
     assert density_clusters.density_hierarchy(_table(spark, []), COLS, 0.1, 5).count() == 0
+
+
+def test_core_distances_hold_few_distances_at_a_time(spark, crowded, monkeypatch):
+    monkeypatch.setattr(density_clusters, "_DISTANCES", 50)
+    monkeypatch.setattr(density_clusters, "_POINTS_PER_GROUP", 40)
+    got = {r.user_id: r.core_distance for r in density_clusters.core_distances(_table(spark, crowded), COLS, 0.25, 5).collect()}
+    fifth = np.sort(_distances(crowded), axis=1)[:, 4]
+    assert [got[f"u{i:05d}"] for i in range(len(crowded))] == [d if d <= 0.25 else None for d in fifth]
