@@ -95,17 +95,19 @@ def simultaneous_views(clicks: DataFrame) -> DataFrame:
 def widest_reach(clicks: DataFrame, k: int = 20) -> DataFrame:
     """Up to ``k`` titles, each the one that reaches most accounts that the titles before it don't.
 
-    Equal titles are taken in the order of their names.  Each round counts the accounts
-    left per title, within tasks first, and only the best title comes to the driver.
+    Equal titles are taken in the order of their names.  Accounts are kept with their
+    titles, so that each round leaves out those reached without a join.  It counts titles
+    within tasks first, and only the best title comes to the driver.
     """
-    left = written(clicks.where("user_id IS NOT NULL AND title IS NOT NULL").select("user_id", "title").distinct(), "reach")
-    total, reached, chosen = left.select("user_id").distinct().count(), 0, []
+    known = clicks.where("user_id IS NOT NULL AND title IS NOT NULL")
+    accounts = written(known.groupBy("user_id").agg(F.collect_set("title").alias("titles")), "reach")
+    total, reached, chosen = accounts.count(), 0, []
+    left = accounts
     while len(chosen) < k:
-        best = left.groupBy("title").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "title").first()
+        best = left.select(F.explode("titles").alias("title")).groupBy("title").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "title").first()
         if best is None:
             break
         reached += best["n"]
         chosen.append((len(chosen) + 1, best["title"], best["n"], reached, reached / total))
-        served = left.where(F.col("title") == best["title"]).select("user_id")
-        left = written(left.join(served, "user_id", "left_anti"), "reach")
+        left = left.where(~F.array_contains("titles", best["title"]))
     return clicks.sparkSession.createDataFrame(chosen, "rank int, title string, new_accounts bigint, reached bigint, share double")

@@ -135,3 +135,12 @@ def test_streams_before_any_file(spark, tmp_path):
     spark.createDataFrame([click], RAW_CLICK_SCHEMA).write.mode("append").parquet(str(source))
     for job in jobs:
         assert spark.read.parquet(job(spark, str(source), str(tmp_path / job.__name__))).count() == 1
+
+
+def test_reach_writes_accounts_once(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(activity, "written", lambda df, job: tables.append(job) or df.localCheckpoint())
+    rows = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", "y"), ("d", "z"), (None, "z")]
+    got = activity.widest_reach(spark.createDataFrame(rows, "user_id string, title string")).collect()
+    assert [tuple(r) for r in got] == [(1, "x", 2, 2, 0.5), (2, "y", 1, 3, 0.75), (3, "z", 1, 4, 1.0)]
+    assert tables == ["reach"]
