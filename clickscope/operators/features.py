@@ -1,12 +1,10 @@
 """Per-account behaviour features for segmentation.
 
-Fifteen features per account, built from three aggregates that all shuffle
-on ``user_id``: a fused per-account aggregate over clicks, a per
-(account, movie) count and a per (account, genre) duration sum.  Their outputs
-share the same hash partitioning, so the two joins that assemble the table add
-no further exchange.  Partial aggregation runs before every shuffle, so an
-account holding a large share of all clicks is reduced inside each task
-rather than sent whole to one.
+Fifteen features per account, built from three aggregates over the same written
+clicks: sums per account and day, a count per (account, movie) and a duration sum
+per (account, genre).  Partial aggregation runs before every shuffle, so an
+account holding a large share of all clicks is reduced inside each task rather
+than sent whole to one.
 
 Time features look only at clicks with a parsed time; an account whose clicks
 all lack a time keeps its row, with null time features.
@@ -17,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.runtime import written
+
 BASE_FEATURES = [
     "favorite_genre",
     "mean_duration",
@@ -57,37 +57,57 @@ def day_period(ts: Column) -> Column:
 
 
 def _account_clicks(clicks: DataFrame) -> DataFrame:
-    return clicks.where(F.col("user_id").isNotNull())
+    """What the features need of the clicks of known accounts, written once as three aggregates read it."""
+    known = clicks.where(F.col("user_id").isNotNull())
+    return written(known.select("user_id", "movie_id", "genres", "duration", "datetime", F.year("release_date").alias("release_year")), "account_clicks")
+
+
+def _most_frequent(counts: dict[int, str]) -> Column:
+    """The value whose count column is largest, the smallest of equal ones; null if nothing was counted."""
+    cands = [F.when(F.col(c) > 0, F.struct((-F.col(c)).alias("neg"), F.lit(v).alias("value"))) for v, c in counts.items()]
+    return F.array_min(F.array(*cands)).getField("value")
 
 
 def _activity_aggregate(clicks: DataFrame) -> DataFrame:
-    """Everything computable in one pass keyed by account."""
-    ts = F.col("datetime")
+    """Everything that follows from an account's days: clicks are summed per day, then per year, then per account.
+
+    Only sums, counts and maxima of numbers are kept on the way, and an account
+    sends at most one row per day and task however often it clicks.
+    """
     dur0 = F.coalesce(F.col("duration"), F.lit(0.0))
-    period = day_period(ts)
-    wd = F.weekday(ts)
-    ryear = F.year("release_date")
-    per_period = []
+    period = day_period(F.col("datetime"))
+    sums = {
+        "__clicks": F.count(F.lit(1)),
+        "__durations": F.count("duration"),
+        "total_watchtime": F.sum("duration"),
+        "__old": F.count_if(F.col("release_year") <= OLD_MOVIE_LAST_YEAR),
+        "__new": F.count_if(F.col("release_year") > OLD_MOVIE_LAST_YEAR),
+    }
     for p in DAY_PERIODS:
-        per_period += [
-            F.sum(F.when(period == p, dur0)).alias(f"__sum_{p}"),
-            F.count_if(period == p).alias(f"__n_{p}"),
-        ]
-    return clicks.groupBy("user_id").agg(
-        F.avg("duration").alias("mean_duration"),
-        F.sum("duration").alias("total_watchtime"),
-        F.count(F.lit(1)).alias("iterations"),
-        F.count_distinct(F.to_date(ts)).alias("active_days"),
-        F.mode(wd, deterministic=True).alias("favorite_day"),
-        F.mode(F.month(ts), deterministic=True).alias("favorite_month"),
-        F.mode(F.year(ts), deterministic=True).alias("most_active_year"),
-        (F.count_if(wd >= 5) > F.count_if(wd < 5)).alias("is_weekend_user"),
-        F.max("duration").alias("longest_iteration"),
-        (
-            F.count_if(ryear <= OLD_MOVIE_LAST_YEAR) > F.count_if(ryear > OLD_MOVIE_LAST_YEAR)
-        ).alias("is_oldmovies_lover"),
-        *per_period,
-    )
+        sums |= {f"__sum_{p}": F.sum(F.when(period == p, dur0)), f"__n_{p}": F.count_if(period == p)}
+    longest = F.max("duration").alias("longest_iteration")
+    days = clicks.groupBy("user_id", F.to_date("datetime").alias("day")).agg(*[v.alias(c) for c, v in sums.items()], longest)
+    days = days.repartition("user_id")  # serves both groupings below
+
+    weekdays, months = {w: f"__weekday_{w}" for w in range(7)}, {m: f"__month_{m}" for m in range(1, 13)}
+    parts = {c: F.sum(c) for c in sums} | {"active_days": F.count("day")}
+    parts |= {c: F.sum(F.when(F.weekday("day") == w, F.col("__clicks")).otherwise(0)) for w, c in weekdays.items()}
+    parts |= {c: F.sum(F.when(F.month("day") == m, F.col("__clicks")).otherwise(0)) for m, c in months.items()}
+    longest = F.max("longest_iteration").alias("longest_iteration")
+    years = days.groupBy("user_id", F.year("day").alias("year")).agg(*[v.alias(c) for c, v in parts.items()], longest)
+    # Clicks and year in one number, of which the largest has most clicks and then the earliest year.
+    busiest = F.max(F.col("__clicks") * 10_000 + (9_999 - F.col("year")))
+    total = years.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in parts], longest, busiest.alias("__busiest"))
+    weekend, workdays = (sum((F.col(weekdays[w]) for w in span), F.lit(0)) for span in (range(5, 7), range(5)))
+    return total.withColumns({
+        "mean_duration": F.try_divide("total_watchtime", "__durations"),
+        "iterations": F.col("__clicks"),
+        "favorite_day": _most_frequent(weekdays),
+        "favorite_month": _most_frequent(months),
+        "most_active_year": 9_999 - F.col("__busiest") % 10_000,
+        "is_weekend_user": weekend > workdays,
+        "is_oldmovies_lover": F.col("__old") > F.col("__new"),
+    })
 
 
 def _favorite_period(prefix_sum: str = "__sum_", prefix_n: str = "__n_") -> Column:

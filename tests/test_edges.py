@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions import strict_date, strict_timestamp_ntz
 from clickscope.operators import clean, kmeans, stats
+from clickscope.operators.features import user_features
 from clickscope.plans import analysis, segments
 from clickscope.sources import read_csv_table, read_view_log, write_csv_table
 
@@ -74,3 +75,22 @@ def test_a_replaced_log_gives_the_new_answer(spark, tmp_path, sf_small):
         log.where(F.crc32("user_id") % share == 0).write.parquet(path)
         counts.append(analysis.contingency_table(spark, str(tmp_path)).agg(F.sum("n")).first()[0])
     assert 0 < counts[1] < counts[0]
+
+
+def test_features_read_clicks_once_and_settle_ties(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    times = [dt.datetime(2022, 3, 5, 9), dt.datetime(2021, 2, 1, 9), dt.datetime(2021, 2, 1, 10), dt.datetime(2022, 3, 5, 23), None]
+    rows = [("u", "m", ["g"], 1.0, t, None) for t in times] + [("v", "m", None, None, None, dt.date(2001, 1, 1))]
+    schema = "user_id string, movie_id string, genres array<string>, duration double, datetime timestamp_ntz, release_date date"
+    clicks = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    u, v = user_features(clicks).orderBy("user_id").collect()
+    assert read.value == len(rows)
+    assert (u.favorite_day, u.favorite_month, u.most_active_year, u.active_days, u.is_weekend_user) == (0, 2, 2021, 2, False)
+    assert (u.iterations, u.mean_duration, u.duration_per_day, u.favorite_time_day) == (5, 1.0, 2.5, "morning")
+    assert (v.favorite_day, v.most_active_year, v.active_days, v.mean_duration, v.is_oldmovies_lover) == (None, None, 0, None, True)
