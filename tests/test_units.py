@@ -21,7 +21,7 @@ from clickscope.operators.density import estimate_bandwidth
 from clickscope.operators.exam import best_exam_scores
 from clickscope.operators.hierarchy import ward_merges
 from clickscope.operators.recommend import common_titles, recommend_titles
-from clickscope.operators.similarity import _best_of_blocks, minhash_signatures
+from clickscope.operators.similarity import _best_of_blocks, _one_genre_apart, minhash_signatures, nearest_genre_neighbors
 from clickscope.plans import recommend
 from clickscope.sources import RAW_CLICK_SCHEMA, read_csv_table, write_csv_table
 
@@ -307,3 +307,26 @@ def test_comparing_blocks_returns_only_the_best_accounts_of_each_set():
         alike = [(-len(own & set(s)) / len(own | set(s)), m) for s, ids in zip(sets, members) for m in ids if own & set(s)]
         want += [(sorted(own), -negative, m) for negative, m in sorted(alike)[:3]]
     assert [(list(r.genre_idx), r.similarity, r.neighbor_id) for r in got.itertuples()] == want
+
+
+def test_nearest_neighbors_one_genre_apart_are_looked_up(spark):
+    rng = random.Random(3)
+    sets = {f"u{i:03}": sorted(rng.sample(range(7), rng.randint(1, 6))) for i in range(150)} | {"v0": [7, 8], "v1": [7, 9, 10, 11]}
+    matrix = spark.createDataFrame(list(sets.items()), "user_id string, genre_idx array<int>")
+
+    def nearest(genres: list[int], others: dict[str, list[int]], n: int) -> list[tuple[float, str]]:
+        alike = [(-len(set(genres) & set(o)) / len(set(genres) | set(o)), u) for u, o in others.items()]
+        return [(-s, u) for s, u in sorted(alike)[:n]]
+
+    classes = matrix.groupBy("genre_idx").agg(F.array_sort(F.collect_list("user_id")).alias("members"))
+    near: dict[tuple, list] = {}
+    for r in _one_genre_apart(matrix.select("genre_idx").distinct(), classes, 3).collect():
+        near.setdefault(tuple(r.genre_idx), []).append((r.similarity, r.neighbor_id))
+    assert len(near) > 40 and (7, 8) not in near
+    for genres, found in near.items():
+        assert sorted(found, key=lambda f: (-f[0], f[1])) == nearest(list(genres), sets, 3)
+
+    got: dict[str, list] = {}
+    for r in nearest_genre_neighbors(matrix, matrix.select("user_id")).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.similarity, r.neighbor_id))
+    assert got == {u: nearest(g, {o: s for o, s in sets.items() if o != u}, 2) for u, g in sets.items()}
