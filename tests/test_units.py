@@ -20,7 +20,7 @@ from clickscope.operators.clean import clean_clicks, sample_rows
 from clickscope.operators.density import estimate_bandwidth
 from clickscope.operators.exam import best_exam_scores
 from clickscope.operators.hierarchy import ward_merges
-from clickscope.operators.recommend import common_titles, recommend_titles
+from clickscope.operators.recommend import common_titles, first_click_genres, recommend_titles
 from clickscope.operators.similarity import _best_of_blocks, _one_genre_apart, minhash_signatures, nearest_genre_neighbors
 from clickscope.plans import recommend
 from clickscope.sources import RAW_CLICK_SCHEMA, read_csv_table, write_csv_table
@@ -330,3 +330,10 @@ def test_nearest_neighbors_one_genre_apart_are_looked_up(spark):
     for r in nearest_genre_neighbors(matrix, matrix.select("user_id")).orderBy("user_id", "rank").collect():
         got.setdefault(r.user_id, []).append((r.similarity, r.neighbor_id))
     assert got == {u: nearest(g, {o: s for o, s in sets.items() if o != u}, 2) for u, g in sets.items()}
+
+
+def test_first_click_genres_broadcast_no_titles(spark):
+    clicks = spark.createDataFrame([(2, "A", ["x"]), (1, "A", ["y", "z"]), (3, "B", ["x"]), (4, None, ["x"])], "click_id long, title string, genres array<string>")
+    found = first_click_genres(clicks, spark.createDataFrame([("A",), ("A",), (None,)], "title string"))
+    assert [tuple(r) for r in found.collect()] == [("A", "y, z")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
