@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from clickscope.operators import taste
 from clickscope.plans import recommend
 
@@ -43,3 +46,19 @@ def test_no_clicks_give_no_titles(spark):
 def test_later_clicks_prefer_taste_to_popularity(spark, sf_mid):
     got = recommend.taste_backtest(spark, sf_mid).first()
     assert got.accounts >= 1000 and got.hits > got.popular_hits
+
+
+def test_recommendations_are_made_without_shuffling_lists(spark):
+    clicks = spark.createDataFrame([(f"u{u}", f"t{t}") for u in range(9) for t in range(6) if (u + t) % 3], CLICKS)
+    plan = taste.recommend_by_taste(clicks, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_account_factors_solve_their_least_squares():
+    factors, spread = taste._turned(np.random.default_rng(1).standard_normal((200, taste.FACTORS)))
+    lists = pd.Series([np.arange(3), np.arange(100, 190), np.array([7]), np.array([5, 9, 11])])
+    for rows, seen, own in taste._with_factors(lists, factors, spread):
+        for titles, got in zip(seen, own):
+            x = factors[titles]
+            left = factors.T @ factors + taste.CONFIDENCE * x.T @ x + taste.PENALTY * len(x) * np.eye(taste.FACTORS)
+            assert np.allclose(left @ got, (1 + taste.CONFIDENCE) * x.sum(axis=0))
