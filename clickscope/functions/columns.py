@@ -25,25 +25,18 @@ def _col(c: str | Column) -> Column:
 def strict_timestamp_ntz(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` into a naive timestamp, else null.
 
-    The layout is checked first, then the parts are assembled with
-    ``try_make_timestamp_ntz``, which returns null for impossible calendar
-    values (day 30 of February, hour 25, month 0).  No time zone is involved.
+    The layout is checked first.  The cast, which alone would accept more
+    layouts, then returns null for impossible calendar values (day 30 of
+    February, hour 25, month 0).  No time zone is involved.
     """
     s = _col(c)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(s, start, length).cast("int")
-
-    built = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
-    return F.when(s.rlike(TIMESTAMP_LAYOUT), built)
+    return F.when(s.rlike(TIMESTAMP_LAYOUT), s.try_cast("timestamp_ntz"))
 
 
 def strict_date(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd`` into a date, else null (``NOT AVAILABLE`` too)."""
     s = _col(c)
-    return F.when(s.rlike(DATE_LAYOUT), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(DATE_LAYOUT), s.try_cast("date"))
 
 
 def split_genres(c: str | Column) -> Column:

@@ -36,10 +36,10 @@ BROADCAST_ROWS = 2_000_000
 def distinct_clicks(raw: DataFrame) -> DataFrame:
     """One raw row per ``click_id``; rows sharing an id are identical copies.
 
-    A hash aggregate on the id: partial aggregation removes copies inside
-    each task before the shuffle, and ids are near-unique, so no key is hot.
+    Ids are near-unique, so no key is hot, and removing copies before the
+    shuffle too would only sort all rows once more.
     """
-    return raw.dropDuplicates(["click_id"])
+    return raw.repartition("click_id").dropDuplicates(["click_id"])
 
 
 def type_clicks(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickscope.functions import strict_date, strict_timestamp_ntz
 from clickscope.operators import clean, kmeans, stats
 from clickscope.operators.features import user_features
-from clickscope.plans import analysis, segments
+from clickscope.plans import analysis, inputs, segments
 from clickscope.sources import read_csv_table, read_view_log, write_csv_table
 
 
@@ -94,3 +94,9 @@ def test_features_read_clicks_once_and_settle_ties(spark):
     assert (u.favorite_day, u.favorite_month, u.most_active_year, u.active_days, u.is_weekend_user) == (0, 2, 2021, 2, False)
     assert (u.iterations, u.mean_duration, u.duration_per_day, u.favorite_time_day) == (5, 1.0, 2.5, "morning")
     assert (v.favorite_day, v.most_active_year, v.active_days, v.mean_duration, v.is_oldmovies_lover) == (None, None, 0, None, True)
+
+
+def test_copies_of_clicks_are_sorted_out_once(spark, sf_small):
+    plan = inputs.clean_view_log(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert "click_id" in before_shuffle and "Aggregate" not in before_shuffle
