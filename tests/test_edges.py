@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickscope.functions import strict_date, strict_timestamp_ntz
 from clickscope.operators import clean, kmeans, stats
 from clickscope.operators.features import user_features
-from clickscope.plans import analysis, inputs, segments
+from clickscope.plans import analysis, inputs, recommend, segments
 from clickscope.sources import read_csv_table, read_view_log, write_csv_table
 
 
@@ -96,6 +96,11 @@ def test_features_read_clicks_once_and_settle_ties(spark):
     assert (v.favorite_day, v.most_active_year, v.active_days, v.mean_duration, v.is_oldmovies_lover) == (None, None, 0, None, True)
 
 
+def test_genre_sets_need_no_removal_of_copies(spark, sf_small):
+    plan = recommend.user_genre_matrix(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "genre_idx" in plan and "click_id" not in plan
+
+
 def test_copies_of_clicks_are_sorted_out_once(spark, sf_small):
     plan = inputs.clean_view_log(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan[plan.index("Exchange"):]
