@@ -13,6 +13,7 @@ from clickscope.operators import clean, kmeans, stats
 from clickscope.operators.features import user_features
 from clickscope.plans import analysis, inputs, recommend, segments
 from clickscope.sources import read_csv_table, read_view_log, write_csv_table
+from clickscope.sources.tables import RAW_CLICK_SCHEMA
 
 
 def test_times_outside_the_layout_are_null(spark):
@@ -105,3 +106,9 @@ def test_copies_of_clicks_are_sorted_out_once(spark, sf_small):
     plan = inputs.clean_view_log(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan[plan.index("Exchange"):]
     assert "click_id" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_more_input_gives_more_tasks_for_removing_copies(spark):
+    raw = spark.createDataFrame([(i // 2, None, 1.0, "t", "a, b", None, "m", "u") for i in range(60)], RAW_CLICK_SCHEMA).repartition(30)
+    once = clean.distinct_clicks(raw.localCheckpoint())
+    assert once.count() == 30 and once.rdd.getNumPartitions() == 30
